@@ -1,0 +1,57 @@
+"""Compare a Spark result with reference SQL run in DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, digits)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize()
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def rows_equal(spark_df, sql: str, data_dir: str, digits: int = 6):
+    """Return (ok, message). Rows are compared as multisets; doubles to ``digits`` places."""
+    got = [tuple(_norm(v, digits) for v in r) for r in spark_df.collect()]
+    con = duck(data_dir)
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    want = [tuple(_norm(v, digits) for v in r) for r in res.fetchall()]
+    if list(spark_df.columns) != cols:
+        return False, f"columns differ: spark {spark_df.columns} sql {cols}"
+    g, w = sorted(got, key=_key), sorted(want, key=_key)
+    if g == w:
+        return True, f"{len(g)} rows"
+    missing = [r for r in w if r not in g][:5]
+    extra = [r for r in g if r not in w][:5]
+    return False, f"spark {len(g)} rows, sql {len(w)} rows; only in sql {missing}; only in spark {extra}"
