@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import trim_ws
 
-# Order dates arrive as US month/day/year (no leading zeros needed) or as ISO dates.
-ORDER_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
+# Order dates arrive as US month/day/year (no leading zeros needed) or as ISO dates. Each
+# format is paired with the exact shape of text it accepts.
+ORDER_DATE_FORMATS = (
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+)
 
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_date(c: Column, formats: tuple[str, ...] = ORDER_DATE_FORMATS) -> Column:
-    """The trimmed text parsed by the first format that fits; null when none does."""
+def parse_date(c: Column, formats: tuple[tuple[str, str], ...] = ORDER_DATE_FORMATS) -> Column:
+    """The trimmed text parsed by the first format whose shape it has; null when none fits."""
     t = trim_ws(c)
-    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
+    return F.coalesce(*[F.when(t.rlike(shape), F.try_to_date(t, fmt)) for fmt, shape in formats])
 
 
 def local_date(ts: Column, tz: Column) -> Column:

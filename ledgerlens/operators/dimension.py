@@ -1,0 +1,27 @@
+"""Joining a fact table to a small dimension table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows; the count stops reading at the bound."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "inner",
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``facts`` to ``dim``, broadcasting ``dim`` only when its row count is within bound.
+
+    Above the bound the join is left to the planner (sort-merge, or a broadcast that adaptive
+    execution picks from measured sizes), so a dimension that grows never overwhelms memory.
+    """
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return facts.join(side, on=on, how=how)

@@ -20,8 +20,11 @@ def clean_markdown(x: str) -> str:
 
 def parse_order_date(x: str) -> str:
     t = trim_ws(x)
-    return (f"CAST(coalesce(try_strptime({t}, '%m/%d/%Y'), "
-            f"try_strptime({t}, '%Y-%m-%d')) AS DATE)")
+    return (f"CAST(coalesce("
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN try_strptime({t}, '%m/%d/%Y') END, "
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({t}, '%Y-%m-%d') END) AS DATE)")
 
 
 def is_digits(x: str) -> str:
