@@ -464,3 +464,28 @@ SELECT ticker, CAST(pos AS INTEGER) AS pos, label, value FROM (
   SELECT ticker, 7, 'ma50', coalesce({_money2('ma50')}, '{sf.NO_HISTORY}') FROM ind UNION ALL
   SELECT ticker, 8, 'trend', trend FROM ind)
 """
+
+
+def direction_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker with prices: a 200-tree forest against majority and coin-flip baselines on the
+    chronologically held-out days, with the confusion counts; too_short when nothing trains."""
+    from ledgerlens.operators import direction
+
+    prices = _prices(spark, data_dir)
+    feats = ops.direction_features(prices)
+    split = ev.chronological_split(feats, ["ticker"], "trade_date")
+    sizes = split.groupBy("ticker").agg(
+        F.count_if(~F.col("is_test")).cast("bigint").alias("train_rows"),
+        F.count_if(F.col("is_test")).cast("bigint").alias("test_rows"))
+    preds = direction.forest_predictions(split)
+    summary = ev.evaluation_summary(preds, ["ticker"]).drop("test_rows", "coin_flip")
+    listed = prices.select("ticker").distinct()
+    out = listed.join(sizes, "ticker", "left").join(summary, "ticker", "left")
+    ok = F.coalesce(F.col("train_rows"), F.lit(0)) > 0
+    model_cols = ("up_share", "accuracy", "majority_accuracy", "beats_majority", "beats_coin_flip",
+                  "tn", "fp", "fn", "tp")
+    return out.select(
+        "ticker", F.when(ok, "ok").otherwise("too_short").alias("status"),
+        F.coalesce(F.col("train_rows"), F.lit(0)).cast("bigint").alias("train_rows"),
+        F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
+        *[F.when(ok, F.col(c)).alias(c) for c in model_cols])
