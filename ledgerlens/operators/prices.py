@@ -15,8 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SERIES = Window.partitionBy("ticker").orderBy("trade_date")
-WHOLE_SERIES = Window.partitionBy("ticker")
+
+
+def series() -> Window:
+    """Each ticker's rows in trade-date order."""
+    return Window.partitionBy("ticker").orderBy("trade_date")
+
+
+def whole_series() -> Window:
+    """All of a ticker's rows, unordered."""
+    return Window.partitionBy("ticker")
+
 
 # Trailing periods offered by the stock view, in calendar days.
 PERIOD_DAYS = (30, 91, 182, 365, 730)
@@ -26,9 +35,9 @@ PERIOD_MONTHS = {"1mo": 1, "3mo": 3, "6mo": 6, "1y": 12, "2y": 24}
 TRADING_DAYS_PER_YEAR = 252
 
 
-def trailing_mean(c: str, n: int, w: Window = SERIES) -> Column:
+def trailing_mean(c: str, n: int, w: Window | None = None) -> Column:
     """Mean of this row and the n - 1 before it; null unless all n values exist."""
-    frame = w.rowsBetween(1 - n, 0)
+    frame = (w or series()).rowsBetween(1 - n, 0)
     return F.when(F.count(c).over(frame) == n, F.avg(c).over(frame))
 
 
@@ -48,12 +57,12 @@ def moving_averages(prices: DataFrame, windows: Sequence[int] = (20, 50)) -> Dat
 def daily_returns(prices: DataFrame) -> DataFrame:
     """close / previous row's close - 1 (null on the first row and at a zero previous close)."""
     return prices.withColumn("daily_return",
-                             simple_return(F.col("close"), F.lag("close").over(SERIES)))
+                             simple_return(F.col("close"), F.lag("close").over(series())))
 
 
 def window_start(days: int) -> Column:
     """First date of the trailing period ending on the ticker's own last trade date."""
-    return F.date_sub(F.max("trade_date").over(WHOLE_SERIES), days)
+    return F.date_sub(F.max("trade_date").over(whole_series()), days)
 
 
 def trailing_period(prices: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -65,7 +74,7 @@ def trailing_period(prices: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
 def rebased_returns(prices: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Percent change since the first close of each ticker's trailing period."""
     cut = trailing_period(prices, days)
-    first = F.first("close").over(SERIES.rowsBetween(Window.unboundedPreceding, 0))
+    first = F.first("close").over(series().rowsBetween(Window.unboundedPreceding, 0))
     return cut.withColumn("rebased_pct", simple_return(F.col("close"), first) * F.lit(100.0))
 
 
@@ -102,8 +111,8 @@ def indicator_rows(prices: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     inside the period too, which is the return series the period's volatility uses.
     """
     start = window_start(days)
-    prev_close = F.lag("close").over(SERIES)
-    prev_date = F.lag("trade_date").over(SERIES)
+    prev_close = F.lag("close").over(series())
+    prev_date = F.lag("trade_date").over(series())
     rows = prices.select(
         "ticker", "trade_date", "close",
         trailing_mean("close", 20).alias("ma20"),
@@ -206,7 +215,7 @@ def total_growth(history: DataFrame) -> DataFrame:
 
 def next_day_label(prices: DataFrame, drop_unlabelled: bool = False) -> DataFrame:
     """1 when the ticker's next close is strictly higher, else 0 (the last day gets 0)."""
-    nxt = F.lead("close").over(SERIES)
+    nxt = F.lead("close").over(series())
     out = prices.withColumn("label", F.coalesce((nxt > F.col("close")), F.lit(False)).cast("int"))
     if drop_unlabelled:
         out = out.filter(nxt.isNotNull())
@@ -220,10 +229,10 @@ def direction_features(prices: DataFrame) -> DataFrame:
     """
     base = prices.select(
         "ticker", "trade_date", "close",
-        simple_return(F.col("close"), F.lag("close").over(SERIES)).alias("daily_return"),
+        simple_return(F.col("close"), F.lag("close").over(series())).alias("daily_return"),
         trailing_mean("close", 20).alias("ma20"),
         trailing_mean("close", 50).alias("ma50"),
-        F.coalesce(F.lead("close").over(SERIES) > F.col("close"), F.lit(False)).cast("int").alias("label"),
+        F.coalesce(F.lead("close").over(series()) > F.col("close"), F.lit(False)).cast("int").alias("label"),
     )
     feats = base.select(
         "ticker", "trade_date", "daily_return",

@@ -489,3 +489,24 @@ def direction_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("train_rows"), F.lit(0)).cast("bigint").alias("train_rows"),
         F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
         *[F.when(ok, F.col(c)).alias(c) for c in model_cols])
+
+
+_YEAR_HISTORY = """hist AS (
+  SELECT ticker, trade_date, close FROM prices
+  WHERE trade_date >= CAST((SELECT max(trade_date) FROM prices) - INTERVAL 12 MONTH AS DATE)
+    AND trade_date <= (SELECT max(trade_date) FROM prices))""", """fl AS (
+  SELECT ticker, arg_min(close, trade_date) AS first_close, arg_max(close, trade_date) AS last_close,
+         max(close) AS high_close, min(close) AS low_close FROM hist GROUP BY 1)"""
+
+TOTAL_GROWTH_SQL = with_prices(*_YEAR_HISTORY) + \
+    "SELECT ticker, round_even((last_close / nullif(first_close, 0) - 1) * 100, 1) AS growth_pct FROM fl"
+
+PERIOD_SUMMARY_SQL = with_prices(*_YEAR_HISTORY) + """
+SELECT ticker, first_close, last_close, change_pct, high_close, low_close, direction,
+       ticker || ' moved ' || direction || ' over the period, closing at ' || format('{:,.2f}', last_close)
+         || ' (' || coalesce(replace(format('{:,.2f}', change_pct), ',', '') || '%', 'no change figure')
+         || ' from the first close).' AS summary
+FROM (SELECT *, (last_close / nullif(first_close, 0) - 1) * 100 AS change_pct,
+             CASE WHEN (last_close / nullif(first_close, 0) - 1) * 100 > 0 THEN 'up' ELSE 'down' END AS direction
+      FROM fl)
+"""

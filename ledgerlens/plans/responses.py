@@ -297,3 +297,18 @@ SELECT b.batch_id, b.headlines, CASE WHEN c.response_id IS NOT NULL THEN 'ok' EL
        c.response_id, n.positive, n.negative, n.neutral
 FROM batches b LEFT JOIN chosen c USING (batch_id) LEFT JOIN counts n ON n.response_id = c.response_id
 """
+
+STREAM_RESPONSE_VALIDATION_SQL = f"""
+SELECT r.response_id, r.task,
+       CASE WHEN ok.response_id IS NOT NULL THEN 'ok' ELSE 'rejected' END AS status,
+       CASE WHEN ok.response_id IS NOT NULL THEN NULL
+            WHEN NOT coalesce(CASE WHEN json_valid(r.raw_json) THEN json_type(r.raw_json) = 'OBJECT' END, false)
+              THEN 'not_json'
+            ELSE 'no_usable_items' END AS reason
+FROM (SELECT DISTINCT ON (response_id) * FROM model_responses
+      WHERE task IN ({", ".join(f"'{t}'" for t in ops.ALL_TASKS)})) r
+LEFT JOIN (SELECT DISTINCT response_id FROM ({EXTRACT_INSIGHTS_SQL})
+           UNION SELECT response_id FROM ({EXTRACT_MINUTES_SQL})
+           UNION SELECT DISTINCT response_id FROM ({EXTRACT_SENTIMENT_SQL})
+           UNION SELECT DISTINCT response_id FROM ({EXTRACT_DIGEST_SQL})) ok USING (response_id)
+"""

@@ -478,3 +478,38 @@ BUSINESS_DASHBOARD_SQL = (
     " SELECT * FROM clean_lines, bounds WHERE order_date BETWEEN s AND e)) AS rows_kept, "
     "revenue, profit, orders, margin_pct, revenue_delta_pct, profit_delta_pct, "
     "orders_delta_pct, margin_delta_pts FROM (" + KPI_VS_PRIOR_SQL + ")")
+
+
+def _money1(x: str) -> str:
+    d = f"CAST({x} AS DOUBLE)"
+    return f"(CASE WHEN {d} < 0 THEN '-$' ELSE '$' END || format('{{:,.1f}}', abs({d})))"
+
+
+def _pct1(x: str) -> str:
+    return f"coalesce(format('{{:.1f}}', CAST({x} AS DOUBLE)) || '%', 'N/A')"
+
+
+BUSINESS_FACTS_SQL = (
+    "WITH cs AS (" + CATEGORY_SPREAD_SQL + "), rs AS (" + REGION_SPREAD_SQL + "), tc AS (" +
+    TOP_CUSTOMERS_SQL + "), lc AS (" + UNPROFITABLE_TOP_CUSTOMER_SQL + "), tp AS (" + TOP_PRODUCTS_SQL +
+    "), k AS (" + q.with_clean_lines() + "SELECT sum(sales) AS revenue, sum(profit) AS profit, count(*) AS n "
+    "FROM clean_lines), f AS (" + f"""
+  SELECT 1 AS slot, 'total_revenue' AS label, {_money1('revenue')} AS value FROM k WHERE n > 0 UNION ALL
+  SELECT 2, 'total_profit', {_money1('profit')} FROM k WHERE n > 0 UNION ALL
+  SELECT 3, 'margin', {_pct1(q.margin('profit', 'revenue'))} FROM k WHERE n > 0 UNION ALL
+  SELECT 4, 'top_category', top_category || ' (' || {_money1('top_revenue')} || ', ' || {_pct1('top_share_pct')}
+         || ' of revenue, ' || {_pct1('top_margin_pct')} || ' margin)' FROM cs UNION ALL
+  SELECT 5, 'best_region', best_region || ' (' || {_money1('best_profit')} || ' profit)' FROM rs UNION ALL
+  SELECT 6, 'bottom_category', bottom_category || ' (' || {_money1('bottom_revenue')} || ', '
+         || {_pct1('bottom_margin_pct')} || ' margin)' FROM cs WHERE bottom_category IS NOT NULL UNION ALL
+  SELECT 7, 'category_gap', {_money1('gap')} FROM cs WHERE gap IS NOT NULL UNION ALL
+  SELECT 8, 'worst_region', worst_region || ' (' || {_money1('worst_profit')} || ' profit)' FROM rs
+         WHERE worst_region IS NOT NULL UNION ALL
+  SELECT 9, 'region_gap', {_money1('gap')} FROM rs WHERE gap IS NOT NULL UNION ALL
+  SELECT 10, 'top_customer', customer_name || ' (' || {_money1('sales')} || ' revenue, ' || {_money1('profit')}
+         || ' profit, ' || {_pct1('margin_pct')} || ' margin)' FROM tc WHERE rank = 1 UNION ALL
+  SELECT 11, 'loss_customer', customer_name || ' (' || {_money1('sales')} || ' revenue, ' || {_money1('profit')}
+         || ' profit)' FROM lc UNION ALL
+  SELECT 12, 'top_product', product_name || ' (' || {_money1('sales')} || ' revenue, ' || {_money1('profit')}
+         || ' profit, ' || {_pct1('margin_pct')} || ' margin)' FROM tp WHERE rank = 1)""" +
+    "\nSELECT CAST(row_number() OVER (ORDER BY slot) AS INTEGER) AS pos, label, value FROM f")
