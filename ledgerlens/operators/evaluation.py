@@ -85,7 +85,7 @@ def confusion_matrix(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFr
         *keys, F.col("actual").cast("int"), F.col("predicted").cast("int"), F.col("n").cast("bigint"))
 
 
-def test_quotas(class_counts: dict[int, int], fraction: float) -> dict[int, int]:
+def holdout_quotas(class_counts: dict[int, int], fraction: float) -> dict[int, int]:
     """Test rows per class: ceil(fraction x n) in total, shared by largest remainder of the
     proportional quotas, ties to the higher class."""
     n = sum(class_counts.values())
@@ -117,7 +117,7 @@ def stratified_split(df: DataFrame, key: str, label: str, fraction: float = 0.2,
     ordered = ordered.withColumn("_u", F.col("_h").bitwiseXOR(F.lit(-(2 ** 63))))
     counts = ordered.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     per_class = {r[0]: r[1] for r in counts.groupBy(label).agg(F.sum("_n")).collect()}
-    quota = test_quotas({int(c): int(n) for c, n in per_class.items()}, fraction)
+    quota = holdout_quotas({int(c): int(n) for c, n in per_class.items()}, fraction)
     offsets = counts.withColumn(
         "_off", F.sum("_n").over(Window.partitionBy(label).orderBy("_b")
                                  .rowsBetween(Window.unboundedPreceding, -1))

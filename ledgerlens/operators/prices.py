@@ -215,11 +215,11 @@ def total_growth(history: DataFrame) -> DataFrame:
 
 def next_day_label(prices: DataFrame, drop_unlabelled: bool = False) -> DataFrame:
     """1 when the ticker's next close is strictly higher, else 0 (the last day gets 0)."""
-    nxt = F.lead("close").over(series())
-    out = prices.withColumn("label", F.coalesce((nxt > F.col("close")), F.lit(False)).cast("int"))
+    out = prices.withColumn("_next", F.lead("close").over(series())) \
+        .withColumn("label", F.coalesce(F.col("_next") > F.col("close"), F.lit(False)).cast("int"))
     if drop_unlabelled:
-        out = out.filter(nxt.isNotNull())
-    return out
+        out = out.filter(F.col("_next").isNotNull())
+    return out.drop("_next")
 
 
 def direction_features(prices: DataFrame) -> DataFrame:
