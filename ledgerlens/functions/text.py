@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 # The Unicode White_Space characters: tab to carriage return, space, next line, no-break
 # space, ogham space, en quad to hair space, line and paragraph separators, narrow no-break
-# space, medium mathematical space and ideographic space. Written with \x{...} escapes so the
-# same class works in Java regular expressions and in RE2.
-WHITE_SPACE = (
-    r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-TRIM_PATTERN = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE_CODES = (tuple(range(0x09, 0x0E)) + (0x20, 0x85, 0xA0, 0x1680) + tuple(range(0x2000, 0x200B))
+                     + (0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+WHITE_SPACE = "".join(chr(c) for c in WHITE_SPACE_CODES)
 
 # Characters a reply may use for markdown emphasis or code; removed from displayed text.
 MARKDOWN_MARKS = "`*_"
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Remove surrounding Unicode white space (``trim`` alone keeps tabs and line breaks)."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, TRIM_PATTERN, "")
+    """Remove surrounding Unicode white space (plain ``trim`` keeps tabs and line breaks).
+
+    Uses the native character-set trim rather than a regular expression, which matters on wide
+    text tables: it is several times cheaper per value."""
+    return F.trim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from ledgerlens.functions.text import TRIM_PATTERN
+from ledgerlens.functions.text import WHITE_SPACE_CODES
+
+_WHITE_SPACE = " || ".join(f"chr({c})" for c in WHITE_SPACE_CODES)
 
 
 def trim_ws(x: str) -> str:
-    return f"regexp_replace({x}, '{TRIM_PATTERN}', '', 'g')"
+    return f"trim({x}, {_WHITE_SPACE})"
 
 
 def trim_or_null(x: str) -> str:
