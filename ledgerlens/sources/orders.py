@@ -156,6 +156,16 @@ def export_csv(lines: DataFrame, path: str) -> DataFrame:
     ).csv(path)
 
 
+# Session setting naming a stored clean-line table (as written by ``write_clean_lines``). When it
+# is set, jobs read that table, pruned by month and column, instead of re-deriving clean lines
+# from the raw export on every run.
+CLEAN_TABLE_SETTING = "ledgerlens.orders.clean_table"
+
+
 def load_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines derived from the raw export in ``data_dir`` (lazy; nothing is written)."""
+    """Clean lines: the stored table named by ``ledgerlens.orders.clean_table`` when the session
+    sets it, else derived lazily from the raw export in ``data_dir``."""
+    stored = spark.conf.get(CLEAN_TABLE_SETTING, None)
+    if stored:
+        return spark.read.parquet(stored).select(*schemas.CLEAN_ORDER_COLUMNS)
     return clean_order_lines(config.read_table(spark, data_dir, "order_lines"))

@@ -56,3 +56,16 @@ def test_indicators_share_one_exchange(spark, sf001):
     plan = _plan(price_ops.stock_indicators(p))
     # Merging the feed shuffles once; the windows and the per-ticker aggregate add one more.
     assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_jobs_read_the_stored_clean_table_when_named(spark, sf001):
+    stored_path = f"{scratch()}/lines"
+    orders.write_clean_lines(orders.load_clean_lines(spark, sf001), stored_path)
+    derived = sorted(sales.kpi_vs_prior(spark, sf001).collect())
+    spark.conf.set(orders.CLEAN_TABLE_SETTING, stored_path)
+    try:
+        job = sales.kpi_vs_prior(spark, sf001)
+        assert "order_lines.parquet" not in _plan(job)
+        assert sorted(job.collect()) == derived
+    finally:
+        spark.conf.unset(orders.CLEAN_TABLE_SETTING)
