@@ -98,6 +98,27 @@ def holdout_quotas(class_counts: dict[int, int], fraction: float) -> dict[int, i
     return quota
 
 
+def class_quotas(class_counts: DataFrame, label: str, fraction: float) -> DataFrame:
+    """Per class, its number of test rows (``_quota``), computed in Spark on the per-class
+    counts (``_n``): ceil(fraction x N) in total, shared by largest remainder of the
+    proportional quotas, ties to the higher class. Integer arithmetic keeps it exact; the
+    windows run over one row per class."""
+    frac = Fraction(str(fraction))
+    num, den = frac.numerator, frac.denominator
+    everything = Window.partitionBy()
+    total = F.sum("_n").over(everything)
+    target = F.floor((F.lit(num) * total + F.lit(den - 1)) / F.lit(den)).cast("bigint")
+    q = class_counts.withColumn("_target", target).withColumn("_prod", F.col("_target") * F.col("_n")) \
+        .withColumn("_N", total)
+    q = q.withColumn("_floor", F.floor(F.col("_prod") / F.col("_N")).cast("bigint")) \
+        .withColumn("_rem", F.col("_prod") - F.col("_floor") * F.col("_N"))
+    order = Window.orderBy(F.col("_rem").desc(), F.col(label).desc())
+    q = q.withColumn("_left", F.col("_target") - F.sum("_floor").over(everything)) \
+        .withColumn("_r", F.row_number().over(order))
+    quota = F.col("_floor") + F.when(F.col("_r") <= F.col("_left"), 1).otherwise(0)
+    return q.select(label, quota.cast("bigint").alias("_quota"))
+
+
 def stratified_split(df: DataFrame, key: str, label: str, fraction: float = 0.2, seed: int = 42,
                      buckets: int = 1024) -> DataFrame:
     """Repeatable split with exact per-class test counts (``is_test``).
@@ -105,9 +126,9 @@ def stratified_split(df: DataFrame, key: str, label: str, fraction: float = 0.2,
     Rows are ordered within their class by a seeded hash of the key. Instead of one window per
     class (which would put half the table in one task), rows are bucketed by the top bits of the
     hash; each (class, bucket) is ranked on its own, and a small table of bucket counts gives
-    every bucket its offset in the class order. The first ``quota`` rows of each class are test
-    rows. The result depends only on the keys and the seed, not on row order or partitioning.
-    Only the per-class counts (two numbers) reach the driver.
+    every bucket its offset in the class order and its class's quota. The first ``quota`` rows
+    of each class are test rows. The result depends only on the keys and the seed, not on row
+    order or partitioning, and nothing passes through the driver.
     """
     bits = int(math.log2(buckets))
     h = F.xxhash64(F.lit(seed), F.col(key))
@@ -116,16 +137,13 @@ def stratified_split(df: DataFrame, key: str, label: str, fraction: float = 0.2,
     # The hash is compared as unsigned so bucket order and in-bucket order agree.
     ordered = ordered.withColumn("_u", F.col("_h").bitwiseXOR(F.lit(-(2 ** 63))))
     counts = ordered.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    per_class = {r[0]: r[1] for r in counts.groupBy(label).agg(F.sum("_n")).collect()}
-    quota = holdout_quotas({int(c): int(n) for c, n in per_class.items()}, fraction)
+    quotas = class_quotas(counts.groupBy(label).agg(F.sum("_n").alias("_n")), label, fraction)
     offsets = counts.withColumn(
         "_off", F.sum("_n").over(Window.partitionBy(label).orderBy("_b")
                                  .rowsBetween(Window.unboundedPreceding, -1))
-    ).select(label, "_b", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
-    quota_col = F.lit(None).cast("bigint")
-    for c, q in quota.items():
-        quota_col = F.when(F.col(label) == c, F.lit(q)).otherwise(quota_col)
+    ).select(label, "_b", F.coalesce(F.col("_off"), F.lit(0)).alias("_off")).join(quotas, label)
     local = F.row_number().over(Window.partitionBy(label, "_b").orderBy("_u", key))
+    # At most (classes x buckets) rows: a proven bound, so it is broadcast.
     ranked = ordered.join(F.broadcast(offsets), [label, "_b"]).withColumn("_r", F.col("_off") + local)
-    return ranked.withColumn("is_test", F.col("_r") <= quota_col) \
-        .drop("_h", "_b", "_u", "_off", "_r")
+    return ranked.withColumn("is_test", F.col("_r") <= F.col("_quota")) \
+        .drop("_h", "_b", "_u", "_off", "_r", "_quota")

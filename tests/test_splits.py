@@ -48,3 +48,10 @@ def test_confusion_cells_always_present(spark):
     base = {r.ticker: r for r in ev.baseline_comparison(preds, ["ticker"]).collect()}
     assert base["A"].majority_accuracy == 1.0 and not base["A"].beats_majority
     assert base["B"].accuracy == 0.0 and base["B"].majority_accuracy == 1.0
+
+
+@pytest.mark.parametrize("counts", [{0: 3, 1: 1}, {0: 2, 1: 2}, {0: 1502, 1: 501}, {0: 7}, {0: 1, 1: 1}])
+def test_spark_quotas_match_the_rule(spark, counts):
+    df = spark.createDataFrame(list(counts.items()), "churned int, _n long")
+    got = {r[0]: r[1] for r in ev.class_quotas(df, "churned", 0.2).collect()}
+    assert got == ev.holdout_quotas(counts, 0.2)
