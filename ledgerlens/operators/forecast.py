@@ -83,7 +83,9 @@ def forecast(features: DataFrame, keys: Sequence[str] = (), test_months: int = T
     split = chronological_split(df, ks, "order_month", fixed=test_months)
     coef = fit_three_lags(split.filter(~F.col("is_test")), ks) \
         .filter((F.col("n") > len(LAGS)) & F.col("b1").isNotNull())
-    test = split.filter("is_test").join(F.broadcast(coef), ks)
+    # One coefficient row per series: the planner (and adaptive execution, from measured sizes)
+    # decides whether to broadcast it, since the number of series is not bounded in advance.
+    test = split.filter("is_test").join(coef, ks)
     pred = (F.col("intercept") + F.col("b1") * F.col("lag_1").cast("double")
             + F.col("b2") * F.col("lag_2").cast("double") + F.col("b3") * F.col("lag_3").cast("double"))
     out = test.select(*ks, "order_month", F.col("sales").alias("actual_sales"),

@@ -142,3 +142,55 @@ SELECT order_month, actual, forecast AS model_forecast, CAST(naive AS DOUBLE) AS
        abs(actual - forecast) AS model_abs_error, abs(actual - CAST(naive AS DOUBLE)) AS naive_abs_error
 FROM fc
 """
+
+
+def regional_sales_forecast(spark: SparkSession, data_dir: str,
+                            test_months: int = ops.TEST_MONTHS) -> DataFrame:
+    """Per region, the last ``test_months`` observed months forecast from their actual lags by
+    a three-lag regression fitted on that region's earlier months, next to the naive forecast.
+    Regions with too short a history give no rows."""
+    monthly = sales.monthly_sales_by_region(orders.load_clean_lines(spark, data_dir))
+    feats = ops.lag_features(monthly, keys=("region",))
+    fc = ops.forecast(feats, keys=("region",), test_months=test_months)
+    return fc.select(
+        "region", "order_month", "actual", F.col("forecast").alias("model_forecast"),
+        F.col("naive").cast("double").alias("naive_forecast"),
+        F.abs(F.col("actual") - F.col("forecast")).alias("model_abs_error"),
+        F.abs(F.col("actual") - F.col("naive").cast("double")).alias("naive_abs_error"))
+
+
+def _regional_fit_sql() -> str:
+    x = ("CAST(lag_1 AS DOUBLE)", "CAST(lag_2 AS DOUBLE)", "CAST(lag_3 AS DOUBLE)")
+    y = "CAST(sales AS DOUBLE)"
+    names = {"a": (0, 0), "b": (0, 1), "c": (0, 2), "d": (1, 1), "e": (1, 2), "f": (2, 2)}
+    covs = ", ".join(f"covar_pop({x[i]}, {x[j]}) AS {n}" for n, (i, j) in names.items())
+    covy = ", ".join(f"covar_pop({x[i]}, {y}) AS {n}" for i, n in enumerate(("p", "r", "t")))
+    return q.with_clean_lines(f"""lags AS (
+  SELECT * FROM (
+    SELECT region, order_month, sales, lag(sales, 1) OVER w AS lag_1, lag(sales, 2) OVER w AS lag_2,
+           lag(sales, 3) OVER w AS lag_3
+    FROM (SELECT region, order_month, CAST(sum(sales) AS DECIMAL(28,4)) AS sales
+          FROM clean_lines WHERE region IS NOT NULL GROUP BY 1, 2)
+    WINDOW w AS (PARTITION BY region ORDER BY order_month))
+  WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL AND lag_3 IS NOT NULL)""", f"""split AS (
+  SELECT *, row_number() OVER (PARTITION BY region ORDER BY order_month DESC) <= {ops.TEST_MONTHS} AS is_test
+  FROM lags)""", f"""st AS (
+  SELECT region, count(*) AS n, avg({y}) AS my, avg({x[0]}) AS m0, avg({x[1]}) AS m1, avg({x[2]}) AS m2,
+         {covs}, {covy}
+  FROM split WHERE NOT is_test GROUP BY region)""", _FIT_CTES[4].replace("FROM st)", "FROM st)"),
+        """coef AS (
+  SELECT region, n, d1 / det AS b1, d2 / det AS b2, d3 / det AS b3,
+         my - (d1 / det * m0 + d2 / det * m1 + d3 / det * m2) AS intercept
+  FROM dets WHERE n > 3 AND det <> 0)""") + """
+SELECT s.region, s.order_month, CAST(s.sales AS DOUBLE) AS actual,
+       c.intercept + c.b1 * CAST(s.lag_1 AS DOUBLE) + c.b2 * CAST(s.lag_2 AS DOUBLE)
+         + c.b3 * CAST(s.lag_3 AS DOUBLE) AS model_forecast,
+       CAST(s.lag_1 AS DOUBLE) AS naive_forecast,
+       abs(CAST(s.sales AS DOUBLE) - (c.intercept + c.b1 * CAST(s.lag_1 AS DOUBLE) + c.b2 * CAST(s.lag_2 AS DOUBLE)
+         + c.b3 * CAST(s.lag_3 AS DOUBLE))) AS model_abs_error,
+       abs(CAST(s.sales AS DOUBLE) - CAST(s.lag_1 AS DOUBLE)) AS naive_abs_error
+FROM split s JOIN coef c USING (region) WHERE s.is_test
+"""
+
+
+REGIONAL_SALES_FORECAST_SQL = _regional_fit_sql()
