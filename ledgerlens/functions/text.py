@@ -19,8 +19,9 @@ MARKDOWN_MARKS = "`*_"
 def trim_ws(c: Column | str) -> Column:
     """Remove surrounding Unicode white space (plain ``trim`` keeps tabs and line breaks).
 
-    Uses the native character-set trim rather than a regular expression, which matters on wide
-    text tables: it is several times cheaper per value."""
+    The native character-set trim is several times cheaper per value than a regular
+    expression, and its generated code stays small, which keeps wide projections (fourteen
+    text columns of the order export) within what the JIT compiles."""
     return F.trim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
