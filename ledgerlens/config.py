@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 
@@ -41,10 +42,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables whose rows need real per-row work (text typing, date parsing, JSON validation).
+PER_ROW_TABLES = ("order_lines", "price_bars", "meeting_notes", "headlines", "model_responses")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema (no inference, columns in a fixed order)."""
+    """Read one raw table with its declared schema (no inference, columns in a fixed order).
+
+    When a table with per-row work arrives in fewer input splits than the session has cores
+    (a file written as one row group gives one split), its rows are first spread evenly over
+    the cores, so parsing does not run in a single task. A large table already has many splits
+    and is read as is, with no extra shuffle.
+    """
     schema = schemas.RAW_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    if name in PER_ROW_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            # Hashing the whole row spreads rows evenly and deterministically (a task retry
+            # sends every row to the same place), without the sort a round-robin needs.
+            df = df.repartition(cores, F.xxhash64(*df.columns))
+    return df
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -26,8 +26,17 @@ def _tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return config.read_table(spark, data_dir, "tickers")
 
 
+# Session setting naming a stored price history (as written by ``load_price_history`` or the
+# price stream). When set, price jobs read it instead of merging the raw feed on every run.
+HISTORY_SETTING = "ledgerlens.prices.history_table"
+
+
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price rows with a close, derived from the raw feed."""
+    """Price rows with a close: from the stored history named in the session, else merged from
+    the raw feed in ``data_dir``."""
+    stored = spark.conf.get(HISTORY_SETTING, None)
+    if stored:
+        return src.closes(src.read_history(spark, stored))
     return src.closes(src.normalize_bars(_bars(spark, data_dir), _tickers(spark, data_dir)))
 
 

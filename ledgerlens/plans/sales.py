@@ -442,14 +442,18 @@ def business_dashboard(spark: SparkSession, data_dir: str, regions=None, categor
                        start=None, end=None, out_dir: str | None = None) -> DataFrame:
     """The business tab as one job.
 
-    Stores the clean lines once (month-partitioned), then writes every side table from the same
+    Stores the clean lines once (month-partitioned; or reads the stored table named in the
+    session), then writes every side table from the same
     filtered selection: monthly sales overall and by region, category/region/segment breakdowns,
     top lines, products and customers, and the facts. Returns KPIs against the prior period
     with the count of kept lines. Without dates the range is the latest calendar year.
     """
     out = out_dir or config.new_run_dir(spark, "business_dashboard")
-    stored = orders.write_clean_lines(orders.clean_order_lines(_raw(spark, data_dir)),
-                                      f"{out}/clean_lines")
+    if spark.conf.get(orders.CLEAN_TABLE_SETTING, None):
+        stored = orders.load_clean_lines(spark, data_dir)
+    else:
+        stored = orders.write_clean_lines(orders.clean_order_lines(_raw(spark, data_dir)),
+                                          f"{out}/clean_lines")
     if start is None or end is None:
         start, end = latest_year(stored)
     kept = ops.filter_orders(stored, regions, categories, start, end)

@@ -111,13 +111,12 @@ def order_load_report(raw: DataFrame) -> DataFrame:
 def write_clean_lines(lines: DataFrame, path: str, target_rows_per_file: int = 5_000_000) -> DataFrame:
     """Write clean lines partitioned by ``order_month`` and return the stored table.
 
-    Range partitioning on (order_month, row_id) gives each task a contiguous slice of months
-    sized by row count, so a heavy month is split over several tasks instead of landing in one,
-    and each task writes files for only a few months.
+    The rebalance hint shuffles by month but lets adaptive execution split a heavy month over
+    several tasks and merge light ones, so no task holds a whole peak month, the number of
+    files stays near one per task, and no extra sampling pass over the data is needed.
     """
     spark = lines.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = lines.repartitionByRange(n, "order_month", "row_id")
+    laid_out = lines.hint("rebalance", "order_month")
     laid_out.write.mode("errorifexists").option("maxRecordsPerFile", target_rows_per_file) \
         .partitionBy("order_month").parquet(path)
     stored = spark.read.parquet(path)
