@@ -46,7 +46,7 @@ def _first_tickers(spark: SparkSession, data_dir: str, n: int) -> list[str]:
     return [r[0] for r in rows]
 
 
-# Reference SQL for the shared price basis: the history (latest fetch per trading day) and the
+# Equivalent SQL for the shared price basis: the history (latest fetch per trading day) and the
 # price rows with a close.
 _PICK = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "fetched_at", "bar_time", "open", "high", "low", "close", "volume", "dividends", "stock_splits"))

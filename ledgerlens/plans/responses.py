@@ -124,7 +124,7 @@ def news_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       "response_id", "positive", "negative", "neutral")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 from ledgerlens.plans import sql_common as q  # noqa: E402
 

@@ -1,4 +1,4 @@
-"""SQL text fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL text fragments shared by the equivalent queries (DuckDB dialect)."""
 
 from __future__ import annotations
 
