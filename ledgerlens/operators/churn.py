@@ -77,9 +77,15 @@ def training_rows(split: DataFrame, partitions: int) -> DataFrame:
     return train.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
 
 
+# Tree learners keep each row's node id cached between levels (checkpointed every ten
+# iterations to the session's checkpoint folder) and may use this much memory per task for the
+# split statistics of one pass; both change speed, not the model definition.
+TRAINING_MEMORY_MB = 1024
+
+
 def fit_tree(train: DataFrame, max_depth: int = 6, seed: int = SEED) -> PipelineModel:
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="churned", maxDepth=max_depth,
-                                  seed=seed)
+                                  seed=seed, cacheNodeIds=True, maxMemoryInMB=TRAINING_MEMORY_MB)
     return Pipeline(stages=[_assembler(), tree]).fit(train)
 
 
@@ -87,7 +93,7 @@ def fit_forest(train: DataFrame, num_trees: int = 200, max_depth: int = 8, seed:
                features_per_split: str = "2") -> PipelineModel:
     forest = RandomForestClassifier(featuresCol="features", labelCol="churned", numTrees=num_trees,
                                     maxDepth=max_depth, featureSubsetStrategy=features_per_split,
-                                    seed=seed)
+                                    seed=seed, cacheNodeIds=True, maxMemoryInMB=TRAINING_MEMORY_MB)
     return Pipeline(stages=[_assembler(), forest]).fit(train)
 
 

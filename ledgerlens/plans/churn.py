@@ -81,9 +81,14 @@ def _partitions(spark: SparkSession) -> int:
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled, split customer table, checkpointed so model fitting reads stored rows."""
+    """The labelled, split customer table, checkpointed so model fitting reads stored rows.
+
+    The labelled features are checkpointed first: the split reads them several times (bucket
+    counts, class quotas, ranking), and each read then starts from stored rows.
+    """
     config.storage_root(spark)
-    return _split(spark, data_dir).checkpoint(eager=True)
+    labelled = ops.churn_labels(_features(spark, data_dir)).checkpoint(eager=True)
+    return ev.stratified_split(labelled, "customer_id", "churned").checkpoint(eager=True)
 
 
 def churn_tree(spark: SparkSession, data_dir: str) -> DataFrame:
