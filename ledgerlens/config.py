@@ -56,12 +56,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     schema = schemas.RAW_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    if name in PER_ROW_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            # Hashing the whole row spreads rows evenly and deterministically (a task retry
-            # sends every row to the same place), without the sort a round-robin needs.
-            df = df.repartition(cores, F.xxhash64(*df.columns))
+    return spread(df) if name in PER_ROW_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the session has cores.
+
+    Only inputs with fewer partitions than cores are moved. Hashing the whole row spreads rows
+    evenly and deterministically (a task retry sends every row to the same place), without the
+    sort a round-robin repartition needs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*df.columns))
     return df
 
 

@@ -22,7 +22,7 @@ def response_stream(spark: SparkSession, source: str, store: str, checkpoint: st
         .dropDuplicates(["response_id"])
 
     def validate(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = config.spread(batch).persist()
         status = ops.reply_status(batch)
         status.write.mode("append").parquet(f"{store}/status")
         ops.extract_insights(batch).write.mode("append").parquet(f"{store}/insights")
