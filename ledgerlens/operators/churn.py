@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.sales import TOTAL
+from ledgerlens.operators.sales import TOTAL, top_k
 
 # Model inputs, in order. Recency is left out because it defines the label.
 FEATURES = ("total_orders", "total_sales", "total_profit", "avg_discount", "total_quantity",
@@ -42,7 +42,10 @@ def customer_features(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("sales"), F.lit(0)).cast(TOTAL).alias("total_sales"),
         F.coalesce(F.sum("profit"), F.lit(0)).cast(TOTAL).alias("total_profit"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
-        F.avg(F.col("discount").cast("double")).alias("avg_discount"),
+        # The mean as exact decimal sum over count: one correctly rounded division, so the
+        # value does not depend on the order in which partial sums are combined.
+        F.try_divide(F.sum("discount").cast("double"), F.count("discount").cast("double"))
+        .alias("avg_discount"),
     )
     return agg.select(
         "customer_id", F.col("nm.customer_name").alias("customer_name"),
@@ -121,7 +124,6 @@ def feature_importances(model: PipelineModel, k: int = 10) -> list[tuple[str, fl
 
 def call_list(scores: DataFrame, features: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` not-yet-churned customers with the highest churn probability."""
-    from ledgerlens.operators.sales import top_k
     active = scores.filter(F.col("churned") == 0).select("customer_id", "churn_probability_pct")
     top = top_k(active, [F.col("churn_probability_pct").desc(), F.col("customer_id").asc()], k)
     info = features.select("customer_id", "customer_name", "recency_days", "total_orders",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numbers import fmt_money, fmt_pct, fmt_price, fmt_signed_pct
+from ledgerlens.functions.numbers import fmt_money, fmt_pct
 from ledgerlens.operators import sales as ops
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens import config
 from ledgerlens.operators import churn as ops
 from ledgerlens.operators import evaluation as ev
-from ledgerlens.operators.sales import top_k
 from ledgerlens.plans import sql_common as q
 from ledgerlens.sources import orders
 
@@ -42,7 +41,7 @@ CUSTOMER_FEATURES_CTE = """features AS (
          CAST(coalesce(sum(sales), 0) AS DECIMAL(28,4)) AS total_sales,
          CAST(coalesce(sum(profit), 0) AS DECIMAL(28,4)) AS total_profit,
          CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity,
-         avg(CAST(discount AS DOUBLE)) AS avg_discount,
+         CAST(sum(discount) AS DOUBLE) / nullif(CAST(count(discount) AS DOUBLE), 0) AS avg_discount,
          CAST(coalesce(sum(sales), 0) AS DOUBLE) / nullif(CAST(count(DISTINCT order_id) AS DOUBLE), 0)
            AS avg_order_value,
          CAST((SELECT max(order_date) FROM clean_lines) - max(order_date) AS INTEGER) AS recency_days,
@@ -158,8 +157,3 @@ def churn_radar(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return summary.select("model", "test_rows", churn_rate.alias("churn_rate"), "accuracy",
                           "majority_accuracy", "beats_majority", "beats_coin_flip")
 
-
-def top_call_list(scores: DataFrame, k: int) -> DataFrame:
-    """The ``k`` highest churn probabilities among active customers (scores only)."""
-    active = scores.filter(F.col("churned") == 0)
-    return top_k(active, [F.col("churn_probability_pct").desc(), F.col("customer_id").asc()], k)

@@ -40,17 +40,30 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def rows_equal(spark_df, sql: str, data_dir: str, digits: int = 6):
-    """Return (ok, message). Rows are compared as multisets; doubles to ``digits`` places."""
-    got = [tuple(_norm(v, digits) for v in r) for r in spark_df.collect()]
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_equal(spark_df, sql: str, data_dir: str, digits: int = 4):
+    """Return (ok, message). Rows are compared as multisets: sorted with doubles rounded to
+    ``digits`` places, then compared pairwise with doubles equal to a relative 1e-9."""
+    got = [tuple(_norm(v, 15) for v in r) for r in spark_df.collect()]
     con = duck(data_dir)
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    want = [tuple(_norm(v, digits) for v in r) for r in res.fetchall()]
+    want = [tuple(_norm(v, 15) for v in r) for r in res.fetchall()]
     if list(spark_df.columns) != cols:
         return False, f"columns differ: spark {spark_df.columns} sql {cols}"
-    g, w = sorted(got, key=_key), sorted(want, key=_key)
-    if g == w:
+
+    def order(row):
+        return _key(tuple(_norm(v, digits) for v in row))
+
+    g, w = sorted(got, key=order), sorted(want, key=order)
+    if len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)):
         return True, f"{len(g)} rows"
     missing = [r for r in w if r not in g][:5]
     extra = [r for r in g if r not in w][:5]

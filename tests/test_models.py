@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as churn_ops
 from ledgerlens.operators import direction

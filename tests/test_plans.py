@@ -7,7 +7,6 @@ import datetime as dt
 
 import pytest
 
-from ledgerlens import config
 from ledgerlens.operators import prices as price_ops
 from ledgerlens.operators import sales as ops
 from ledgerlens.plans import prices, responses, sales

@@ -7,7 +7,6 @@ import glob
 import os
 import shutil
 
-import pytest
 
 from ledgerlens import config
 from ledgerlens.operators import responses as resp_ops
