@@ -7,7 +7,7 @@ a few dates are unreadable. ``clean_order_lines`` turns it into one typed row pe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import config, schemas
@@ -71,14 +71,15 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
 
     A line pasted twice normally repeats identically. When copies of one line number differ,
     the copy that is smallest in column order (nulls first) is kept, so the result never
-    depends on file order or partitioning. The choice is one shuffle on the line number (which
-    has no hot values) and one sort; line numbers decide almost every comparison.
+    depends on file order or partitioning. The choice is a ``min`` of the row as a struct: it
+    is combined map-side before the shuffle on the line number, so even a line pasted millions
+    of times reaches the shuffle as one row per input task instead of filling one reducer.
     """
     typed = _typed(drop_junk_rows(raw)) \
         .filter(F.col("row_id").isNotNull() & F.col("order_date").isNotNull())
-    rest = [F.col(c).asc_nulls_first() for c in schemas.CLEAN_ORDER_COLUMNS[1:]]
-    copy_no = F.row_number().over(Window.partitionBy("row_id").orderBy(*rest))
-    return typed.withColumn("_copy", copy_no).filter(F.col("_copy") == 1).drop("_copy")
+    rest = list(schemas.CLEAN_ORDER_COLUMNS[1:])
+    picked = typed.groupBy("row_id").agg(F.min(F.struct(*rest)).alias("line"))
+    return picked.select("row_id", *[F.col(f"line.{c}").alias(c) for c in rest])
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:

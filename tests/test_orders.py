@@ -171,3 +171,9 @@ def test_repeated_line_kept_once_and_bad_date_quarantined(spark):
     assert [r.row_id for r in orders.quarantined_lines(raw).collect()] == ["8"]
     r = one(orders.order_load_report(raw))
     assert (r.repeat_rows, r.bad_date_rows) == (1, 1)
+
+
+def test_copies_collapse_before_the_shuffle(spark, raw):
+    plan = orders.clean_order_lines(raw)._jdf.queryExecution().executedPlan().toString()
+    before_exchange = plan.split("Exchange hashpartitioning(row_id")[-1]
+    assert "partial_min" in before_exchange
