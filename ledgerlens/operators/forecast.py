@@ -120,3 +120,23 @@ def forecast_errors(model: DataFrame, naive: DataFrame) -> DataFrame:
         F.when(ok, F.col("model_mae")).alias("model_mae"),
         F.when(ok, n.select("naive_mae").scalar()).alias("naive_mae"),
     ).withColumn("model_beats_naive", F.col("model_mae") < F.col("naive_mae"))
+
+
+def series_errors(forecasts: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series of ``series`` (one row per key), the MAE of the model and of the naive
+    forecast over its held-out months; too_short, with null figures, when it has no forecast.
+
+    ``forecasts`` holds (keys..., actual, forecast, naive) per held-out month.
+    """
+    errs = forecasts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("months"),
+        F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("model_mae"),
+        F.avg(F.abs(F.col("actual") - F.col("naive").cast("double"))).alias("naive_mae"))
+    out = series.join(errs, list(keys), "left")
+    ok = F.coalesce(F.col("months"), F.lit(0)) > 0
+    return out.select(
+        *keys, F.when(ok, "ok").otherwise("too_short").alias("status"),
+        F.when(ok, F.col("months")).cast("int").alias("months_used"),
+        F.when(ok, F.col("model_mae")).alias("model_mae"),
+        F.when(ok, F.col("naive_mae")).alias("naive_mae"),
+        F.when(ok, F.col("model_mae") < F.col("naive_mae")).alias("model_beats_naive"))

@@ -194,3 +194,26 @@ FROM split s JOIN coef c USING (region) WHERE s.is_test
 
 
 REGIONAL_SALES_FORECAST_SQL = _regional_fit_sql()
+
+
+def regional_forecast_errors(spark: SparkSession, data_dir: str,
+                             test_months: int = ops.TEST_MONTHS) -> DataFrame:
+    """Per region with sales, the forecast errors of ``regional_sales_forecast`` and whether the
+    regression beats the naive forecast; too_short for a region whose history is too short."""
+    monthly = sales.monthly_sales_by_region(orders.load_clean_lines(spark, data_dir))
+    fc = ops.forecast(ops.lag_features(monthly, keys=("region",)), keys=("region",),
+                      test_months=test_months)
+    regions = monthly.select("region").distinct()
+    return ops.series_errors(fc, regions, ["region"])
+
+
+REGIONAL_FORECAST_ERRORS_SQL = (
+    "WITH fc AS (" + REGIONAL_SALES_FORECAST_SQL + "), " + q.with_clean_lines()[len("WITH "):] +
+    """, regions AS (SELECT DISTINCT region FROM clean_lines WHERE region IS NOT NULL),
+e AS (SELECT region, count(*) AS months, avg(model_abs_error) AS model_mae,
+             avg(naive_abs_error) AS naive_mae FROM fc GROUP BY 1)
+SELECT r.region, CASE WHEN e.months > 0 THEN 'ok' ELSE 'too_short' END AS status,
+       CAST(e.months AS INTEGER) AS months_used, e.model_mae, e.naive_mae,
+       e.model_mae < e.naive_mae AS model_beats_naive
+FROM regions r LEFT JOIN e USING (region)
+""")
