@@ -150,10 +150,24 @@ def export_csv(lines: DataFrame, path: str) -> DataFrame:
         header=True, escape='"', quoteAll=False, encoding="UTF-8", dateFormat="yyyy-MM-dd",
         emptyValue="", nullValue="",
     ).csv(path)
-    return lines.sparkSession.read.schema(lines.schema).options(
+    back = lines.sparkSession.read.schema(lines.schema).options(
         header=True, escape='"', multiLine=True, encoding="UTF-8", dateFormat="yyyy-MM-dd",
         nullValue="",
     ).csv(path)
+    written, read = fingerprint(lines), fingerprint(back)
+    if written != read:
+        raise ValueError(f"CSV at {path} does not read back as written: {written} != {read}")
+    return back
+
+
+def fingerprint(df: DataFrame) -> tuple[int, int]:
+    """Row count and the sum of row hashes: equal for equal multisets of rows, in any order.
+
+    Two small aggregations instead of comparing the rows themselves through a shuffle.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(h), F.lit(0))).first()
+    return int(row[0]), int(row[1])
 
 
 # Session setting naming a stored clean-line table (as written by ``write_clean_lines``). When it
