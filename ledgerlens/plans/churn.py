@@ -157,3 +157,16 @@ def churn_radar(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return summary.select("model", "test_rows", churn_rate.alias("churn_rate"), "accuracy",
                           "majority_accuracy", "beats_majority", "beats_coin_flip")
 
+
+
+def churn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model (tree, forest): the four (actual, predicted) cells on the held-out customers,
+    present even when empty."""
+    split = prepared(spark, data_dir)
+    train = ops.training_rows(split, _partitions(spark))
+    test = split.filter("is_test")
+    parts = []
+    for name, model in (("tree", ops.fit_tree(train)), ("forest", ops.fit_forest(train))):
+        pred = ops.predict(model, test, ("customer_id", "churned"))
+        parts.append(pred.withColumnRenamed("churned", "label").withColumn("model", F.lit(name)))
+    return ev.confusion_matrix(parts[0].unionByName(parts[1]), ["model"])

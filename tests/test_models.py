@@ -50,3 +50,11 @@ def test_direction_experiment_rows(spark, sf001):
             assert r.majority_accuracy == pytest.approx(max(r.up_share, 1 - r.up_share))
         else:
             assert r.accuracy is None and r.train_rows == 0
+
+
+def test_churn_confusion_cells_cover_the_test_set(spark, sf0001):
+    cells = churn.churn_confusion_matrix(spark, sf0001).collect()
+    n = churn.customer_features(spark, sf0001).count()
+    assert len(cells) == 8
+    for model in ("tree", "forest"):
+        assert sum(c.n for c in cells if c.model == model) == math.ceil(0.2 * n)
