@@ -239,9 +239,42 @@ def stock_insights_refresh(spark: SparkSession, data_dir: str, providers=None, s
     out = out_dir or config.new_run_dir(spark, "stock_insights_refresh")
     board = sf.dashboard_rows(price_jobs._prices(spark, data_dir), price_jobs._tickers(spark, data_dir), days)
     facts = sf.stock_facts(board)
-    ids = price_jobs._tickers(spark, data_dir).select(
-        "ticker", F.dense_rank().over(Window.orderBy("ticker")).alias("ticker_no"))
-    keyed = facts.join(ids, "ticker").drop("ticker")
+    keyed = facts.join(_ticker_numbers(spark, data_dir), "ticker").drop("ticker")
     payloads = req.facts_payloads(keyed, "ticker_no")
     return _insight_refresh(spark, data_dir, "stock_insights", payloads, providers,
                             store or f"{out}/replies", out)
+
+
+def _ticker_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed ticker's position in symbol order: the entity id of its requests."""
+    return price_jobs._tickers(spark, data_dir).select(
+        "ticker", F.dense_rank().over(Window.orderBy("ticker")).alias("ticker_no"))
+
+
+def prediction_insights_refresh(spark: SparkSession, data_dir: str, providers=None,
+                                store: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """From each ticker's direction-experiment results (the forest against its baselines) to
+    cached insight requests and validated, tone-tagged cards."""
+    out = out_dir or config.new_run_dir(spark, "prediction_insights_refresh")
+    results = price_jobs.direction_experiment(spark, data_dir).filter(F.col("status") == "ok") \
+        .withColumn("coin_flip", F.lit(0.5))
+    facts = sf.prediction_facts(results)
+    keyed = facts.join(_ticker_numbers(spark, data_dir), "ticker").drop("ticker")
+    payloads = req.facts_payloads(keyed, "ticker_no")
+    return _insight_refresh(spark, data_dir, "prediction_insights", payloads, providers,
+                            store or f"{out}/replies", out)
+
+
+def minutes_value_refresh(spark: SparkSession, data_dir: str, providers=None,
+                          store: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """From each meeting's latest usable minutes (its action-item and discussion counts) to a
+    cached request for one insight on the meeting's value, validated to at most one card."""
+    out = out_dir or config.new_run_dir(spark, "minutes_value_refresh")
+    replies = _all_replies(spark, data_dir, store)
+    usable = resp.minutes_replies(replies).filter("ok").filter(F.col("meeting_id").isNotNull())
+    chosen = resp.latest_usable(usable, "meeting_id")
+    stats = resp.meeting_stats(replies).drop("meeting_id").join(chosen, "response_id")
+    payload = F.to_json(F.struct("action_items", "high_items", "owners", "discussion_points"))
+    payloads = stats.select(F.col("meeting_id").alias("entity"), payload.alias("payload"))
+    return _insight_refresh(spark, data_dir, "minutes_value", payloads, providers,
+                            store or f"{out}/replies", out)
