@@ -144,7 +144,9 @@ def export_csv(lines: DataFrame, path: str) -> DataFrame:
     """Write lines to a headed UTF-8 CSV folder and return what reading it back gives.
 
     Dates are written as yyyy-MM-dd and decimals in plain notation; quotes inside fields are
-    doubled so names with quotes, commas and line breaks survive the round trip.
+    doubled so names with quotes, commas, tabs and line breaks survive the round trip. An empty
+    field reads back as null, which is how clean lines hold empty text. The read-back is
+    compared with the written rows (count and sum of row hashes) and a difference fails the job.
     """
     lines.write.mode("errorifexists").options(
         header=True, escape='"', quoteAll=False, encoding="UTF-8", dateFormat="yyyy-MM-dd",

@@ -152,7 +152,7 @@ def test_latin1_export_is_read(spark):
 
 
 def test_csv_export_round_trip(spark, lines):
-    odd = lines.withColumn("product_name", F.concat(F.col("product_name"), F.lit(', "ü" ok')))
+    odd = lines.withColumn("product_name", F.concat(F.col("product_name"), F.lit(', "ü"\r\n\tok')))
     back = orders.export_csv(odd, os.path.join(scratch(), "out"))
     assert sorted(back.collect()) == sorted(odd.collect())
 
