@@ -67,3 +67,8 @@ CLEAN_ORDER_COLUMNS = (
 PRICE_COLUMNS = (
     "ticker", "trade_date", "open", "high", "low", "close", "volume", "dividends", "fetched_at",
 )
+
+PRICE_HISTORY = _struct(
+    ("ticker", _S), ("trade_date", _DATE), ("open", _D), ("high", _D), ("low", _D), ("close", _D),
+    ("volume", _L), ("dividends", _D), ("fetched_at", _TS),
+)

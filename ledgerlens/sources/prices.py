@@ -63,7 +63,7 @@ def append_to_history(prices: DataFrame, history_path: str) -> None:
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The merged price history: the latest fetch per (ticker, trade_date) across the log."""
-    log = spark.read.schema(_HISTORY_SCHEMA).parquet(history_path)
+    log = spark.read.schema(schemas.PRICE_HISTORY).parquet(history_path)
     pick = F.max(F.struct(*[F.col(c) for c in ("fetched_at",) + schemas.PRICE_COLUMNS[2:-1]]))
     won = log.groupBy("ticker", "trade_date").agg(pick.alias("b"))
     return won.select("ticker", "trade_date",
@@ -108,9 +108,3 @@ def price_feed_audit(bars: DataFrame, tickers: DataFrame) -> DataFrame:
         F.max("known").isNull().alias("unknown_ticker"),
     )
 
-
-_HISTORY_SCHEMA = schemas._struct(
-    ("ticker", schemas._S), ("trade_date", schemas._DATE), ("open", schemas._D),
-    ("high", schemas._D), ("low", schemas._D), ("close", schemas._D), ("volume", schemas._L),
-    ("dividends", schemas._D), ("fetched_at", schemas._TS),
-)
