@@ -9,6 +9,7 @@ reported as unsent and everything already stored is still published.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -125,7 +126,7 @@ def send_and_store(spark: SparkSession, pending: DataFrame, providers: Sequence[
     """Send pending requests and append the successful replies to ``store``. Returns one row per
     request with its outcome (read back from the written outcome table, so nothing is sent twice
     by a later action)."""
-    out = f"{store}_outcomes/{config.new_run_dir(spark, 'sends').rsplit('/', 1)[-1]}"
+    out = f"{store}_outcomes/{uuid.uuid4().hex}"
     sent = req.send_requests(pending, list(providers or []), partitions)
     outcomes = config.write_table(sent, out)
     req.as_replies(outcomes).write.mode("append").parquet(store)
