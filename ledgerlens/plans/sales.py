@@ -45,6 +45,16 @@ def latest_year(lines: DataFrame) -> tuple[dt.date, dt.date]:
     return dt.date(last.year, 1, 1), dt.date(last.year, 12, 31)
 
 
+def _default_range(lines: DataFrame, start, end):
+    """No dates: the latest calendar year. One date only: the full range, as the filters treat
+    a half-given range. Both: as given."""
+    if start is None and end is None:
+        return latest_year(lines)
+    if start is None or end is None:
+        return None, None
+    return start, end
+
+
 # ---------------------------------------------------------------- loading
 
 def drop_junk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,8 +216,7 @@ def kpi_vs_prior(spark: SparkSession, data_dir: str, regions=None, categories=No
     Without dates the range defaults to the calendar year of the latest order.
     """
     lines = _lines(spark, data_dir)
-    if start is None or end is None:
-        start, end = latest_year(lines)
+    start, end = _default_range(lines, start, end)
     return ops.kpi_vs_prior(lines, regions, categories, start, end)
 
 
@@ -454,8 +463,7 @@ def business_dashboard(spark: SparkSession, data_dir: str, regions=None, categor
     else:
         stored = orders.write_clean_lines(orders.clean_order_lines(_raw(spark, data_dir)),
                                           f"{out}/clean_lines")
-    if start is None or end is None:
-        start, end = latest_year(stored)
+    start, end = _default_range(stored, start, end)
     kept = ops.filter_orders(stored, regions, categories, start, end)
     side = {
         "monthly_sales": ops.monthly_sales(kept),

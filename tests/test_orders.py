@@ -177,3 +177,11 @@ def test_copies_collapse_before_the_shuffle(spark, raw):
     plan = orders.clean_order_lines(raw)._jdf.queryExecution().executedPlan().toString()
     before_exchange = plan.split("Exchange hashpartitioning(row_id")[-1]
     assert "partial_min" in before_exchange
+
+
+def test_half_given_range_means_full_range(spark, sf0001):
+    from ledgerlens.plans import sales as jobs
+    k = one(jobs.kpi_vs_prior(spark, sf0001, start="2025-01-01"))
+    assert k.revenue_delta_pct is None and k.prior_orders == 0
+    full = one(jobs.kpi_summary(spark, sf0001))
+    assert (k.revenue, k.orders) == (full.revenue, full.orders)
