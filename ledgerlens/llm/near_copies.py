@@ -8,7 +8,7 @@ two fingerprints that differ in at most r bits agree in everything that table v
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +62,14 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, "doc_id long, fingerprint long")
 
 
-def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, radius: int, store: Callable[[DataFrame], DataFrame] = kept) -> DataFrame:
     """Link distinct fingerprints of at most ``radius`` differing bits, for a radius of 1 or 2.
 
     The result has the components of all such pairs without listing the pairs: two fingerprints differ in
     at most two bits exactly if some value is at most one flipped bit away from both. Each member
     of a bucket with others therefore names itself and its one-bit neighbours outside the table's bits,
     and those who name the same value are linked. At most 65 fingerprints can name one value. With a
-    radius of 1, they name what is left when one such bit is cleared.
+    radius of 1, they name what is left when one such bit is cleared. ``store`` keeps what joins start from.
     """
     if radius not in (1, 2):
         raise ValueError("the radius must be 1 or 2")
@@ -80,7 +80,7 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
     flips = F.array(*[F.array(F.lit(0).cast("long"), *[F.lit(signed(1 << b)) for b in range(BITS) if not m >> b & 1])
                       for m in masks])
     placed = distinct.select("fingerprint", F.explode(tables).alias("t")).select("fingerprint", "t.*")
-    shared = placed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = store(placed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
     named = (placed.join(shared, ["table", "key"])
              .select("table", "fingerprint", F.explode(flips[F.col("table")]).alias("flip"))
              .select("table", "fingerprint", *(
@@ -106,10 +106,11 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
     with scratch_tables(docs.sparkSession, "near_copies") as store:
         marked = store(fingerprints(docs, shingle))
         distinct = store(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        linked = connected_components(fingerprint_links(distinct, radius))
+        linked = connected_components(fingerprint_links(distinct, radius, store))
         named = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
             "component", F.coalesce("component", "fingerprint"))
         roots = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        names = named.join(roots, "component").select("fingerprint", "component_id")
+        # A stored table, so that Spark can split the join at a fingerprint that very many documents have.
+        names = store(named.join(roots, "component").select("fingerprint", "component_id"))
         return kept(marked.join(names, "fingerprint").select(
             "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -111,26 +111,27 @@ def _squared_distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
-def core_estimates(vectors: DataFrame) -> DataFrame:
+def core_estimates(vectors: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The minimum-covariance-determinant estimate of each ``part``, from all its rows.
 
     It starts from medians and quartiles. Each round then takes the closest ``CORE_SHARE`` of the part and
     estimates centre and covariance from those, which never raises the determinant. Only sums
-    and quantile sketches of a part are gathered, so a part may hold any share of the rows.
+    and quantile sketches of a part are gathered, so a part may hold any share of the rows. ``store`` keeps
+    each round's small tables, whose known size lets Spark join them without moving the rows.
     """
     quartiles = vectors.groupBy("part").agg(
         *[F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in FEATURES])
     variances = [F.pow((F.col(name)[2] - F.col(name)[0]) / 1.349, 2) + floor**2 for name, (_, floor) in FEATURES.items()]
-    found = kept(quartiles.select(
+    found = store(quartiles.select(
         "part", F.array(*[F.col(name)[1] for name in FEATURES]).alias("centre"),
         F.array(*[1 / variances[i] if i == j else F.lit(0.0) for i in range(_SIZE) for j in range(_SIZE)]).alias("inverse")))
     for step in range(ROUNDS):
         placed = vectors.join(found, "part").withColumn("distance", _squared_distance())
-        limits = kept(placed.groupBy("part").agg(F.percentile_approx("distance", CORE_SHARE).alias("limit")))
+        limits = store(placed.groupBy("part").agg(F.percentile_approx("distance", CORE_SHARE).alias("limit")))
         sums = placed.join(limits, "part").where("distance <= limit").groupBy("part").agg(
             F.count("*").alias("n"), F.array(*[F.sum(a) for a in FEATURES]).alias("total"),
             F.array(*[F.sum(F.col(a) * F.col(b)) for a in FEATURES for b in FEATURES]).alias("products"))
-        found = kept(_estimates(sums, CORE_SPREAD if step == ROUNDS - 1 else 1.0))
+        found = store(_estimates(sums, CORE_SPREAD if step == ROUNDS - 1 else 1.0))
     return found
 
 
@@ -154,12 +155,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             "lang": F.coalesce("lang", F.lit("")), "source": F.coalesce("source", F.lit(""))})
         sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
         pools = sizes.where(F.col("n") < MIN_GROUP).groupBy("lang").agg(F.sum("n").alias("pool"))
-        parts = sizes.join(pools, "lang", "left").select("lang", "source", (
+        parts = store(sizes.join(pools, "lang", "left").select("lang", "source", (
             F.when(F.col("n") >= MIN_GROUP, F.concat_ws("\n", "lang", "source"))
-            .when(F.col("pool") >= MIN_GROUP, F.concat("lang", F.lit("\n\n"))).otherwise("\n\n\n")).alias("part"))
+            .when(F.col("pool") >= MIN_GROUP, F.concat("lang", F.lit("\n\n"))).otherwise("\n\n\n")).alias("part")))
         vectors = store(passed.join(parts, ["lang", "source"]).select(
             "doc_id", *STATISTICS, "part", *[F.expr(how).cast("double").alias(name) for name, (how, _) in FEATURES.items()]))
-        placed = vectors.join(core_estimates(vectors), "part").select(
+        placed = vectors.join(core_estimates(vectors, store), "part").select(
             "doc_id", *STATISTICS, F.lit(False).alias("base_failed"), F.sqrt(_squared_distance()).alias("distance"))
         return kept(placed.unionByName(judged.where("base_failed").drop("lang", "source"), allowMissingColumns=True)
                     .withColumn("kept", F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(False))))

@@ -46,7 +46,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html").where("page_id is not null")
     digests = kept(_page_digests(pages))
-    first = digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("original"))
+    first = kept(digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("original")))
     targets = digests.join(first, "digest", "left").select(
         "page_id", "digest", F.when(F.col("original") < F.col("page_id"), F.col("original")).alias("original"))
     header = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
