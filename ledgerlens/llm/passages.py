@@ -114,15 +114,17 @@ def repeated_ranges(docs: DataFrame, compare: Callable[[pd.DataFrame, int], list
 
     with scratch_tables(docs.sparkSession, "passages") as store:
         places = store(segments(docs, window))
-        shared = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-        wanted = store(places.join(shared.select("anchor"), "anchor", "left_semi"))
+        # Each side of a join is a stored table: then Spark can split an anchor that very many segments have.
+        shared = store(places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                       .where("low < high").select("anchor"))
+        wanted = store(places.join(shared, "anchor", "left_semi"))
         distinct = store(wanted.groupBy(*_KEYS).agg(F.min(F.struct("doc_id", "first", "lead")).alias("x")).select(*_KEYS, "x.*"))
-        several = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        several = store(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
         compared = distinct.join(several, "anchor", "left_semi")
         groups = 1 + distinct.count() // SEGMENTS_PER_GROUP
         own = store(_segment_words(docs, compared, window).withColumn("part", F.pmod("anchor", F.lit(groups)))
                     .groupBy("part").applyInPandas(solve, f"anchor long, content long, windows int, own {RANGES}"))
-        first_seen = distinct.select(*_KEYS, F.col("doc_id").alias("low")).join(own, _KEYS, "left")
+        first_seen = store(distinct.select(*_KEYS, F.col("doc_id").alias("low")).join(own, _KEYS, "left"))
         whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") + (window - 2)).alias("last")))
         found = wanted.join(first_seen, _KEYS).select("doc_id", F.transform(
             F.when(F.col("doc_id") > F.col("low"), whole).otherwise(F.col("own")),
