@@ -6,6 +6,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,23 +139,33 @@ def record_candidates(spark: SparkSession, path: str) -> DataFrame:
     return chunks.mapInArrow(work, schema)
 
 
-def reachable_records(candidates: DataFrame) -> DataFrame:
-    """Keep the candidates that a chain of successors links to the start of their file.
+def on_chain(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """Which candidates of a file a chain of successors links to its start.
 
     Pointer jumping: every round marks what the marked ones point at, then doubles all pointers, so the
-    rounds grow with the logarithm of a file's records. Candidates inside a payload are never marked.
+    rounds grow with the logarithm of the number of records.
+    """
+    order = np.argsort(starts)
+    place = np.searchsorted(starts[order], successors[order])
+    place[(place < len(starts)) & (starts[order][np.minimum(place, len(starts) - 1)] != successors[order])] = len(starts)
+    pointers = np.append(place, len(starts))  # the last entry is the end of the file, which points at itself
+    marked = np.append(starts[order] == 0, False)
+    for _ in range(len(starts).bit_length()):
+        marked[pointers[marked]] = True
+        pointers = pointers[pointers]
+    found = np.zeros(len(starts), bool)
+    found[order] = marked[:-1]
+    return found
+
+
+def reachable_records(candidates: DataFrame) -> DataFrame:
+    """Keep the candidates that are records: those on the chain from the start of their file. What only
+    looks like a record inside a payload is on no such chain.
+
+    A group has the headers of one file's records, which ``RECORDS_PER_FILE`` bounds.
     """
-    pointers = kept(candidates.select("file", "start", F.col("successor").alias("to")))
-    marked = kept(pointers.where("start = 0").select("file", "start"))
-    count, before = marked.count(), -1
-    while count > before:
-        targets = marked.join(pointers, ["file", "start"]).select("file", F.col("to").alias("start"))
-        marked = kept(marked.union(targets.join(pointers.select("file", "start"), ["file", "start"], "left_semi")).distinct())
-        further = pointers.select("file", F.col("start").alias("to"), F.col("to").alias("next"))
-        pointers = kept(pointers.join(further, ["file", "to"]).select("file", "start", F.col("next").alias("to"))
-                        .union(pointers.join(further, ["file", "to"], "left_anti").select("file", "start", "to")))
-        before, count = count, marked.count()
-    return candidates.join(marked, ["file", "start"], "left_semi")
+    return candidates.groupBy("file").applyInPandas(
+        lambda x: x[on_chain(x["start"].to_numpy(), x["successor"].to_numpy())], candidates.schema)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -165,7 +176,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Fails if a payload doesn't have the digest that its record states.
     """
     number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
-    records = kept(reachable_records(kept(record_candidates(spark, path))).select(
+    records = kept(reachable_records(record_candidates(spark, path)).select(
         number("record").alias("page_id"), "url", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
         F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "stated_digest"))
     originals = records.where("record_type = 'response'").select(
