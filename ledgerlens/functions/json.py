@@ -1,6 +1,6 @@
 """Reading model replies with Spark's VARIANT type.
 
-A reply is parsed once with ``try_parse_json`` (null when it is not JSON). Values are then
+A reply is parsed once with ``try_parse_json`` (null when it is not one JSON value). Values are then
 tested by their variant type, so one stray string in a list of objects never voids the list,
 and lists are filtered and mapped with higher-order functions on the JVM.
 """
@@ -14,7 +14,13 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse(raw: Column) -> Column:
-    return F.try_parse_json(raw)
+    """The value of a text that is JSON from start to end.
+
+    ``try_parse_json`` ignores what follows the first value. As the first of two elements, a value with
+    anything after it makes the array malformed or longer.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(",0]")))
+    return F.when(F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def kind(v: Column) -> Column:

@@ -107,10 +107,10 @@ def class_quotas(class_counts: DataFrame, label: str, fraction: float) -> DataFr
     num, den = frac.numerator, frac.denominator
     everything = Window.partitionBy()
     total = F.sum("_n").over(everything)
-    target = F.floor((F.lit(num) * total + F.lit(den - 1)) / F.lit(den)).cast("bigint")
-    q = class_counts.withColumn("_target", target).withColumn("_prod", F.col("_target") * F.col("_n")) \
+    q = class_counts.withColumn("_wanted", F.lit(num) * total + F.lit(den - 1)) \
+        .withColumn("_target", F.expr(f"_wanted div {den}")).drop("_wanted").withColumn("_prod", F.col("_target") * F.col("_n")) \
         .withColumn("_N", total)
-    q = q.withColumn("_floor", F.floor(F.col("_prod") / F.col("_N")).cast("bigint")) \
+    q = q.withColumn("_floor", F.expr("_prod div `_N`")) \
         .withColumn("_rem", F.col("_prod") - F.col("_floor") * F.col("_N"))
     order = Window.orderBy(F.col("_rem").desc(), F.col(label).desc())
     q = q.withColumn("_left", F.col("_target") - F.sum("_floor").over(everything)) \

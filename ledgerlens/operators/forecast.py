@@ -38,17 +38,15 @@ def lag_features(monthly: DataFrame, lags: Sequence[int] = LAGS, keys: Sequence[
     return out.dropna(subset=[f"lag_{k}" for k in lags])
 
 
-def _det3(m: list[list[Column]]) -> Column:
-    return (m[0][0] * (m[1][1] * m[2][2] - m[1][2] * m[2][1])
-            - m[0][1] * (m[1][0] * m[2][2] - m[1][2] * m[2][0])
-            + m[0][2] * (m[1][0] * m[2][1] - m[1][1] * m[2][0]))
+# A lag is dependent when less than this share of its variance is its own.
+_DEPENDENT = 1e-9
 
 
 def fit_three_lags(train: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Least squares with intercept of sales on lag_1..lag_3 per series.
 
-    Returns one row per series with ``n``, ``intercept`` and ``b1..b3``; coefficients are null
-    when the lags are collinear.
+    Returns one row per series with ``n``, ``intercept`` and ``b1..b3``; a lag that
+    follows from the earlier ones (or never changes) has coefficient 0, so collinear series are fitted too.
     """
     x = [F.col(f"lag_{k}").cast("double") for k in LAGS]
     y = F.col("sales").cast("double")
@@ -61,13 +59,19 @@ def fit_three_lags(train: DataFrame, keys: Sequence[str]) -> DataFrame:
     def s(i: int, j: int) -> Column:
         return F.col(f"s{min(i, j)}{max(i, j)}")
 
-    m = [[s(i, j) for j in range(3)] for i in range(3)]
-    c = [F.col(f"c{i}") for i in range(3)]
-    det = _det3(m)
-    betas = []
-    for k in range(3):
-        mk = [[c[i] if j == k else m[i][j] for j in range(3)] for i in range(3)]
-        betas.append(F.try_divide(_det3(mk), F.when(det != 0, det)))
+    # The lags in turn, each without the part that the earlier ones explain: d is its variance,
+    # l its shares of the later lags, z its covariance with sales.
+    for i in range(3):
+        rest = s(i, i) - sum((F.col(f"l{i}{j}") ** 2 * F.col(f"d{j}") for j in range(i)), F.lit(0.0))
+        st = st.withColumn(f"d{i}", F.when(rest > _DEPENDENT * (s(i, i) + _DEPENDENT * F.col(f"m{i}") ** 2), rest).otherwise(0.0))
+        st = st.withColumn(f"z{i}", F.col(f"c{i}") - sum((F.col(f"l{i}{j}") * F.col(f"z{j}") for j in range(i)), F.lit(0.0)))
+        for k in range(i + 1, 3):
+            own = s(i, k) - sum((F.col(f"l{i}{j}") * F.col(f"l{k}{j}") * F.col(f"d{j}") for j in range(i)), F.lit(0.0))
+            st = st.withColumn(f"l{k}{i}", F.when(F.col(f"d{i}") > 0, own / F.col(f"d{i}")).otherwise(0.0))
+    betas: list[Column] = []
+    for i in (2, 1, 0):
+        later = sum((F.col(f"l{k}{i}") * betas[k - i - 1] for k in range(i + 1, 3)), F.lit(0.0))
+        betas.insert(0, F.when(F.col(f"d{i}") > 0, F.col(f"z{i}") / F.col(f"d{i}") - later).otherwise(0.0))
     intercept = F.col("my") - (betas[0] * F.col("m0") + betas[1] * F.col("m1") + betas[2] * F.col("m2"))
     return st.select(*keys, "n", intercept.alias("intercept"),
                      *[b.alias(f"b{k + 1}") for k, b in enumerate(betas)])
@@ -78,12 +82,12 @@ def forecast(features: DataFrame, keys: Sequence[str] = (), test_months: int = T
     held-out months one step ahead from their actual lags.
 
     Output per test month: actual, the model forecast and the naive forecast (lag_1). Series
-    with three or fewer training rows (or collinear lags) are too short and give no rows.
+    with three or fewer training rows are too short and give no rows.
     """
     df, ks = _keys(features, keys)
     split = chronological_split(df, ks, "order_month", fixed=test_months)
     coef = fit_three_lags(split.filter(~F.col("is_test")), ks) \
-        .filter((F.col("n") > len(LAGS)) & F.col("b1").isNotNull())
+        .filter(F.col("n") > len(LAGS))
     # One coefficient row per series: the planner (and adaptive execution, from measured sizes)
     # decides whether to broadcast it, since the number of series is not bounded in advance.
     test = split.filter("is_test").join(coef, ks)

@@ -150,11 +150,11 @@ def kpi_vs_prior(lines: DataFrame, regions=None, categories=None, start=None, en
 
 
 def breakdown(lines: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sums of ``measures`` per non-null combination of ``keys``."""
+    """Sums of ``measures`` per non-null combination of ``keys``; 0 where a measure is always null."""
     kept = lines
     for k in keys:
         kept = kept.filter(F.col(k).isNotNull())
-    return kept.groupBy(*keys).agg(*[F.sum(m).cast(TOTAL).alias(m) for m in measures])
+    return kept.groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(TOTAL).alias(m) for m in measures])
 
 
 def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:

@@ -107,7 +107,7 @@ EXCEPT SELECT meeting_id FROM usable
 
 
 def _pending(spark: SparkSession, data_dir: str, requests: DataFrame, store: str | None) -> DataFrame:
-    """Requests without a usable reply for their entity and without a stored answer."""
+    """Requests without a usable reply for their entity. An unusable reply is asked for again."""
     replies = _all_replies(spark, data_dir, store)
     minutes = _usable_minutes(replies).select(F.lit("meeting_minutes").alias("task"),
                                               F.col("meeting_id").alias("entity_id"))
@@ -116,19 +116,22 @@ def _pending(spark: SparkSession, data_dir: str, requests: DataFrame, store: str
     digest = resp.digest_replies(replies).filter(F.size("bullets") > 0) \
         .select(F.lit("news_digest").alias("task"), F.col("batch_id").alias("entity_id"))
     answered = minutes.unionByName(news).unionByName(digest).filter(F.col("entity_id").isNotNull())
-    stored = read_store(spark, store).select("request_key")
-    return requests.join(answered, ["task", "entity_id"], "left_anti") \
-        .join(stored, "request_key", "left_anti")
+    return requests.join(answered, ["task", "entity_id"], "left_anti")
 
 
 def send_and_store(spark: SparkSession, pending: DataFrame, providers: Sequence[Provider] | None,
                    store: str, partitions: int = 8) -> DataFrame:
     """Send pending requests and append the successful replies to ``store``. Returns one row per
     request with its outcome (read back from the written outcome table, so nothing is sent twice
-    by a later action)."""
-    out = f"{store}_outcomes/{uuid.uuid4().hex}"
-    sent = req.send_requests(pending, list(providers or []), partitions)
-    outcomes = config.write_table(sent, out)
+    by a later action).
+
+    Equal requests are sent once, and each of their entities gets the reply."""
+    run = uuid.uuid4().hex
+    sent = config.write_table(req.send_requests(pending.dropDuplicates(["request_key"]), list(providers or []), partitions),
+                              f"{store}_sent/{run}")
+    outcomes = config.write_table(pending.select("task", "entity_id", "request_key")
+                                  .join(sent.drop("task", "entity_id"), "request_key").select(*sent.columns),
+                                  f"{store}_outcomes/{run}")
     req.as_replies(outcomes).write.mode("append").parquet(store)
     return outcomes
 
@@ -200,12 +203,12 @@ def news_briefing_refresh(spark: SparkSession, data_dir: str, providers: Sequenc
 
 def _insight_refresh(spark: SparkSession, data_dir: str, task: str, payloads: DataFrame,
                      providers, store: str, out: str) -> DataFrame:
-    """Cards for insight requests: reuse replies stored under the same request key, send the
+    """Cards for insight requests: reuse usable replies stored under the same request key, send the
     rest, validate, tag the tone. One row per card, or one row with no card while pending."""
     reqs = req.requests_for(task, payloads.withColumnRenamed("entity", "entity_id"))
     reqs = config.write_table(reqs, f"{out}/requests")
-    pending = reqs.join(read_store(spark, store).select("request_key"), "request_key", "left_anti") \
-        .join(_responses(spark, data_dir).select("request_key"), "request_key", "left_anti")
+    usable = resp.insight_replies(_all_replies(spark, data_dir, store)).filter(F.size("cards") > 0)
+    pending = reqs.join(usable.select("request_key"), "request_key", "left_anti")
     send_and_store(spark, pending, providers, store)
     replies = _all_replies(spark, data_dir, store).join(reqs.select("request_key"), "request_key", "left_semi")
     chosen = resp.latest_usable(resp.insight_replies(replies).filter(F.size("cards") > 0), "request_key")

@@ -45,16 +45,6 @@ def latest_year(lines: DataFrame) -> tuple[dt.date, dt.date]:
     return dt.date(last.year, 1, 1), dt.date(last.year, 12, 31)
 
 
-def _default_range(lines: DataFrame, start, end):
-    """No dates: the latest calendar year. One date only: the full range, as the filters treat
-    a half-given range. Both: as given."""
-    if start is None and end is None:
-        return latest_year(lines)
-    if start is None or end is None:
-        return None, None
-    return start, end
-
-
 # ---------------------------------------------------------------- loading
 
 def drop_junk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +143,14 @@ FILTER_ORDERS_SQL = q.with_clean_lines() + f"SELECT {', '.join(FILTER_COLUMNS)}
 
 def prior_period_lines(spark: SparkSession, data_dir: str, regions=None, categories=None,
                        start=None, end=None) -> DataFrame:
-    """Lines of the equal-length period before [start, end] (default: the latest year)."""
+    """Lines of the equal-length period before [start, end] (default: the latest year).
+
+    One date alone names no period, so it raises an error.
+    """
+    if (start is None) != (end is None):
+        raise ValueError("give both dates of the period or none")
     lines = _lines(spark, data_dir)
-    if start is None or end is None:
+    if start is None:
         start, end = latest_year(lines)
     return ops.prior_period(lines, regions, categories, start, end).select(*FILTER_COLUMNS)
 
@@ -164,6 +159,8 @@ _LATEST_YEAR = """bounds AS (
   SELECT make_date(year(max(order_date)), 1, 1) AS s, make_date(year(max(order_date)), 12, 31) AS e
   FROM clean_lines)"""
 
+_FULL_RANGE = "bounds AS (SELECT min(order_date) AS s, max(order_date) AS e FROM clean_lines)"
+
 PRIOR_PERIOD_LINES_SQL = q.with_clean_lines(_LATEST_YEAR) + f"""
 SELECT {', '.join(FILTER_COLUMNS)} FROM clean_lines, bounds
 WHERE order_date BETWEEN s - CAST((e - s) + 1 AS INTEGER) AND s - 1
@@ -213,11 +210,17 @@ def kpi_vs_prior(spark: SparkSession, data_dir: str, regions=None, categories=No
                  start=None, end=None) -> DataFrame:
     """KPIs of the filtered period against the equal-length period before it.
 
-    Without dates the range defaults to the calendar year of the latest order.
+    Unless both dates are given, the period is the full range, which has nothing before it.
     """
-    lines = _lines(spark, data_dir)
-    start, end = _default_range(lines, start, end)
-    return ops.kpi_vs_prior(lines, regions, categories, start, end)
+    if start is None or end is None:
+        start = end = None
+    return ops.kpi_vs_prior(_lines(spark, data_dir), regions, categories, start, end)
+
+
+def latest_year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs of the latest order's calendar year against the year before."""
+    start, end = latest_year(_lines(spark, data_dir))
+    return kpi_vs_prior(spark, data_dir, start=start, end=end)
 
 
 def _kpi_cte(name: str, where: str) -> str:
@@ -232,7 +235,7 @@ def _pct(cur: str, prev: str) -> str:
 
 
 KPI_VS_PRIOR_SQL = q.with_clean_lines(
-    _LATEST_YEAR,
+    _FULL_RANGE,
     _kpi_cte("cur", "order_date BETWEEN s AND e"),
     _kpi_cte("pri", "order_date BETWEEN s - CAST((e - s) + 1 AS INTEGER) AND s - 1"),
 ) + f"""
@@ -455,7 +458,7 @@ def business_dashboard(spark: SparkSession, data_dir: str, regions=None, categor
     session), then writes every side table from the same
     filtered selection: monthly sales overall and by region, category/region/segment breakdowns,
     top lines, products and customers, and the facts. Returns KPIs against the prior period
-    with the count of kept lines. Without dates the range is the latest calendar year.
+    with the count of kept lines. Unless both dates are given, the range is the full one.
     """
     out = out_dir or config.new_run_dir(spark, "business_dashboard")
     if spark.conf.get(orders.CLEAN_TABLE_SETTING, None):
@@ -463,7 +466,8 @@ def business_dashboard(spark: SparkSession, data_dir: str, regions=None, categor
     else:
         stored = orders.write_clean_lines(orders.clean_order_lines(_raw(spark, data_dir)),
                                           f"{out}/clean_lines")
-    start, end = _default_range(stored, start, end)
+    if start is None or end is None:
+        start = end = None
     kept = ops.filter_orders(stored, regions, categories, start, end)
     side = {
         "monthly_sales": ops.monthly_sales(kept),
@@ -486,7 +490,7 @@ def business_dashboard(spark: SparkSession, data_dir: str, regions=None, categor
 
 
 BUSINESS_DASHBOARD_SQL = (
-    "SELECT (SELECT count(*) FROM (" + q.with_clean_lines(_LATEST_YEAR) +
+    "SELECT (SELECT count(*) FROM (" + q.with_clean_lines(_FULL_RANGE) +
     " SELECT * FROM clean_lines, bounds WHERE order_date BETWEEN s AND e)) AS rows_kept, "
     "revenue, profit, orders, margin_pct, revenue_delta_pct, profit_delta_pct, "
     "orders_delta_pct, margin_delta_pts FROM (" + KPI_VS_PRIOR_SQL + ")")

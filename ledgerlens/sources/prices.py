@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.functions.dates import local_date
-from ledgerlens.operators.dimension import join_dimension
 
 PRICE_FIELDS = ("open", "high", "low", "close")
 # Order in which a winning bar is chosen: latest fetch first, then the remaining fields, so
@@ -29,7 +28,7 @@ def with_trade_date(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     Bars of tickers missing from ``tickers`` are dropped.
     """
     zones = tickers.select("ticker", "exchange_tz")
-    joined = join_dimension(bars, zones, "ticker")
+    joined = bars.join(zones, "ticker")
     return joined.withColumn("trade_date", local_date(F.col("bar_time"), F.col("exchange_tz"))) \
         .drop("exchange_tz")
 
@@ -84,7 +83,7 @@ def price_feed_audit(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     next shuffle.
     """
     zones = tickers.select("ticker", F.col("exchange_tz"), F.lit(True).alias("known"))
-    joined = join_dimension(bars, zones, "ticker", how="left")
+    joined = bars.join(zones, "ticker", how="left")
     dated = joined.withColumn(
         "trade_date", local_date(F.col("bar_time"), F.coalesce(F.col("exchange_tz"), F.lit("UTC"))))
     cols = [c for c in bars.columns]

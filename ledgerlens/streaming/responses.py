@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,24 +17,30 @@ def response_stream(spark: SparkSession, source: str, store: str, checkpoint: st
     """Drop repeated replies by response ID in streaming state, then per micro-batch write the
     status of each reply, the extracted rows of usable ones and the raw text of rejected ones.
 
-    All outputs are appended and read back one row per key, so a batch replayed after a restart
-    changes nothing.
+    A batch may run again after a crash. Each attempt marks its rows and is listed in ``attempts`` once all
+    of them are written, and ``read_output`` takes one listed attempt per batch.
     """
     replies = read_feed(spark, source, schemas.MODEL_RESPONSES, files_per_batch) \
         .dropDuplicates(["response_id"])
 
     def validate(batch: DataFrame, batch_id: int) -> None:
-        batch = config.spread(batch).persist()
+        marks = {"micro_batch": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)}
+        batch = batch.persist()
         status = ops.reply_status(batch)
-        status.write.mode("append").parquet(f"{store}/status")
-        ops.extract_insights(batch).write.mode("append").parquet(f"{store}/insights")
-        ops.extract_minutes(batch).write.mode("append").parquet(f"{store}/minutes")
-        ops.extract_action_items(batch).write.mode("append").parquet(f"{store}/action_items")
-        ops.extract_sentiment(batch).write.mode("append").parquet(f"{store}/sentiment")
-        ops.extract_digest(batch).write.mode("append").parquet(f"{store}/bullets")
         rejected = status.filter(F.col("status") == "rejected").select("response_id", "reason")
-        batch.join(rejected, "response_id").select("response_id", "task", "raw_json", "reason") \
-            .write.mode("append").parquet(f"{store}/quarantine")
+        outputs = {
+            "status": status,
+            "insights": ops.extract_insights(batch),
+            "minutes": ops.extract_minutes(batch),
+            "action_items": ops.extract_action_items(batch),
+            "sentiment": ops.extract_sentiment(batch),
+            "bullets": ops.extract_digest(batch),
+            "quarantine": batch.join(rejected, "response_id").select("response_id", "task", "raw_json", "reason"),
+        }
+        for name, rows in outputs.items():
+            rows.withColumns(marks).write.mode("append").parquet(f"{store}/{name}")
+        spark.range(1).select(*[value.alias(name) for name, value in marks.items()]) \
+            .write.mode("append").parquet(f"{store}/attempts")
         batch.unpersist()
 
     writer = replies.writeStream.foreachBatch(validate).option("checkpointLocation", checkpoint)
@@ -41,9 +49,15 @@ def response_stream(spark: SparkSession, source: str, store: str, checkpoint: st
     return writer.start()
 
 
+def read_output(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """One output table of the store, with the rows of each batch once."""
+    complete = spark.read.parquet(f"{store}/attempts").groupBy("micro_batch").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(f"{store}/{name}").join(complete, ["micro_batch", "attempt"]).drop("micro_batch", "attempt")
+
+
 def read_status(spark: SparkSession, store: str) -> DataFrame:
     """One status row per response ID from the store."""
-    s = spark.read.parquet(f"{store}/status")
+    s = read_output(spark, store, "status")
     one = s.groupBy("response_id").agg(F.min(F.struct("task", "status", "reason")).alias("s"))
     return one.select("response_id", "s.task", "s.status", "s.reason")
 

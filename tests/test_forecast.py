@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import forecast as fc
 from tests.helpers import one
 
-# Twelve monthly sales figures used as a worked example.
-MONTHLY = [12500, 14200, 11800, 15600, 16100, 13900, 17250, 18400, 16800, 19100, 17900, 21500]
+# Twelve months that follow a three-lag rule exactly, so the expected forecasts are the series itself.
+COEFFICIENTS = (900.0, 0.5, -0.3, 0.6)
+MONTHLY = [1000.0, 1700.0, 1200.0]
+while len(MONTHLY) < 12:
+    MONTHLY.append(COEFFICIENTS[0] + sum(c * x for c, x in zip(COEFFICIENTS[1:], MONTHLY[::-1])))
 
 
 @pytest.fixture(scope="module")
@@ -24,15 +27,23 @@ def features(spark):
 
 def test_three_test_months(features):
     out = fc.forecast(features, test_months=3).orderBy("order_month").collect()
-    assert [round(r.forecast, 4) for r in out] == pytest.approx([19338.3478, 20253.2499, 18985.7009], abs=1e-3)
+    assert [r.forecast for r in out] == pytest.approx(MONTHLY[-3:], rel=1e-6)
     errs = one(fc.forecast_errors(fc.forecast(features, test_months=3).select("order_month", "actual", "forecast"),
                                   fc.naive_forecast(features, test_months=3)))
     assert errs.status == "ok" and errs.months_used == 3
-    assert errs.model_mae == pytest.approx(1701.9656, abs=1e-3)
-    assert errs.naive_mae == pytest.approx(2366.6667, abs=1e-3)
+    assert errs.model_mae == pytest.approx(0, abs=1e-3)
+    assert errs.naive_mae == pytest.approx(np.abs(np.diff(MONTHLY))[-3:].mean(), abs=1e-3)
     assert errs.model_beats_naive
 
 
+@pytest.mark.parametrize("step", [0.0, 250.0])
+def test_collinear_series_are_forecast(spark, step):
+    rows = [(dt.date(2022 + i // 12, i % 12 + 1, 1), 5000.0 + step * i) for i in range(24)]
+    lags = fc.lag_features(spark.createDataFrame(rows, "order_month date, sales double"))
+    out = fc.forecast(lags).orderBy("order_month").collect()
+    assert [r.forecast for r in out] == pytest.approx([x for _, x in rows[-6:]], rel=1e-6)
+
+
 def test_matches_numpy_least_squares(features):
     rows = sorted(features.collect(), key=lambda r: r.order_month)[:-3]
     X = np.array([[1.0, r.lag_1, r.lag_2, r.lag_3] for r in rows])
