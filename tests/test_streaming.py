@@ -77,3 +77,15 @@ def test_response_stream_matches_batch_status(spark, sf001):
     want = sorted(resp_ops.reply_status(config.read_table(spark, sf001, "model_responses")).collect())
     assert got == want
     assert {r.reason for r in got} <= {None, "not_json", "no_usable_items"}
+
+
+def test_replayed_reply_batches_change_nothing(spark, sf001):
+    root = scratch()
+    feed, store = f"{root}/feed", f"{root}/store"
+    _deliver(_split_into_files(spark, sf001, "model_responses", 1), feed)
+    tables = ("status", "insights", "minutes", "action_items", "sentiment", "bullets", "quarantine")
+    run_to_end(sr.response_stream(spark, feed, store, f"{root}/first"))
+    before = {t: sr.read_output(spark, store, t).count() for t in tables}
+    run_to_end(sr.response_stream(spark, feed, store, f"{root}/lost"))  # the checkpoint is gone: the batch runs again
+    assert {t: sr.read_output(spark, store, t).count() for t in tables} == before
+    assert before["insights"] > 0
