@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.sales import TOTAL, top_k
@@ -63,14 +63,39 @@ def churn_labels(features: DataFrame, threshold_days: int = CHURN_THRESHOLD_DAYS
     return features.withColumn("churned", (F.col("recency_days") > threshold_days).cast("int"))
 
 
+def feature_drift(labelled: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per customer segment and model feature, the means over churned and over active customers.
+
+    A customer belongs to the segment on their earliest-dated line that names one, ties to the
+    smallest; customers without any are left out.
+    """
+    named = lines.filter(F.col("customer_id").isNotNull() & F.col("segment").isNotNull())
+    segments = named.groupBy("customer_id").agg(F.min(F.struct("order_date", "segment"))["segment"].alias("segment"))
+
+    def mean(feature: str, churned: int) -> Column:
+        return F.avg(F.when(F.col("churned") == churned, F.col(feature).cast("double")))
+
+    rows = F.array(*[F.struct(F.lit(f).alias("feature"), mean(f, 1).alias("churned_mean"), mean(f, 0).alias("active_mean"))
+                     for f in FEATURES])
+    wide = labelled.join(segments, "customer_id").groupBy("segment").agg(
+        F.count_if(F.col("churned") == 1).alias("churned_customers"),
+        F.count_if(F.col("churned") == 0).alias("active_customers"), rows.alias("rows"))
+    return wide.select("segment", "churned_customers", "active_customers", F.explode("rows").alias("r")).select(
+        "segment", "r.feature", "churned_customers", "active_customers", "r.churned_mean", "r.active_mean")
+
+
 def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=[f"{c}_x" for c in FEATURES], outputCol="features")
 
 
 def model_input(df: DataFrame) -> DataFrame:
-    """Feature columns as doubles (a missing mean discount or order value counts as 0)."""
-    return df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"{c}_x")
-                            for c in FEATURES])
+    """Feature columns as doubles (a missing mean discount or order value counts as 0).
+
+    The label is declared binary, so a table with only one class can be learned from too.
+    """
+    inputs = df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"{c}_x")
+                              for c in FEATURES])
+    return inputs.withMetadata("churned", {"ml_attr": {"type": "binary"}})
 
 
 def training_rows(split: DataFrame, partitions: int) -> DataFrame:

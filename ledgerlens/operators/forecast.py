@@ -99,6 +99,26 @@ def forecast(features: DataFrame, keys: Sequence[str] = (), test_months: int = T
     return out.drop(_SERIES) if not keys else out
 
 
+def outlook(features: DataFrame, months: int = 6) -> DataFrame:
+    """Forecast the ``months`` after the last observed one, each from the three months before it.
+
+    The regression is fitted on all rows of ``features``. Later months build on earlier forecasts. ``naive_forecast``
+    is the last observed month's sales throughout. Three or fewer rows are too few and give none.
+    """
+    last = features.agg(F.max(F.struct("order_month", "sales", "lag_1", "lag_2")).alias("x")).select("x.*")
+    coef = fit_three_lags(features.withColumn(_SERIES, F.lit(0)), [_SERIES]).filter(F.col("n") > len(LAGS))
+    newest_first = F.array(*[F.col(c).cast("double") for c in ("sales", "lag_1", "lag_2")])
+
+    def add_month(known: Column, _: Column) -> Column:
+        return F.concat(F.array(F.col("intercept") + F.col("b1") * known[0] + F.col("b2") * known[1] + F.col("b3") * known[2]), known)
+
+    steps = F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(months)), newest_first, add_month), 1, months)
+    return last.withColumn(_SERIES, F.lit(0)).join(coef, _SERIES) \
+        .select("order_month", "sales", F.posexplode(F.reverse(steps)).alias("at", "forecast")) \
+        .select((F.col("at") + 1).alias("step"), F.add_months("order_month", F.col("at") + 1).alias("order_month"),
+                "forecast", F.col("sales").cast("decimal(28,4)").alias("naive_forecast"))
+
+
 def naive_forecast(features: DataFrame, keys: Sequence[str] = (), test_months: int = TEST_MONTHS) -> DataFrame:
     """Each held-out month predicted by the previous observed month's sales."""
     df, ks = _keys(features, keys)

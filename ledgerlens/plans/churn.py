@@ -9,12 +9,14 @@ executor does not send the plan back to the raw export.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.operators import churn as ops
 from ledgerlens.operators import evaluation as ev
+from ledgerlens.operators.ranking import rank_all
 from ledgerlens.plans import sql_common as q
 from ledgerlens.sources import orders
 
@@ -64,6 +66,24 @@ FROM features
 """
 
 
+def churn_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer segment, the mean of each model feature over churned and active customers: what the
+    churn models can tell them apart by."""
+    lines = orders.load_clean_lines(spark, data_dir)
+    return ops.feature_drift(ops.churn_labels(ops.customer_features(lines)), lines)
+
+
+CHURN_FEATURE_DRIFT_SQL = q.with_clean_lines(CUSTOMER_FEATURES_CTE, f"""placed AS (
+  SELECT *, recency_days > {ops.CHURN_THRESHOLD_DAYS} AS churned FROM features JOIN (
+    SELECT customer_id, arg_min(segment, (order_date, segment)) AS segment
+    FROM clean_lines WHERE segment IS NOT NULL GROUP BY 1) USING (customer_id))""") + " UNION ALL ".join(f"""
+SELECT segment, '{feature}' AS feature, count(*) FILTER (WHERE churned) AS churned_customers,
+       count(*) FILTER (WHERE NOT churned) AS active_customers,
+       avg(CAST({feature} AS DOUBLE)) FILTER (WHERE churned) AS churned_mean,
+       avg(CAST({feature} AS DOUBLE)) FILTER (WHERE NOT churned) AS active_mean
+FROM placed GROUP BY 1""" for feature in ops.FEATURES)
+
+
 def _split(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = ops.SEED) -> DataFrame:
     labelled = ops.churn_labels(_features(spark, data_dir))
     return ev.stratified_split(labelled, "customer_id", "churned", fraction, seed)
@@ -99,34 +119,41 @@ def churn_tree(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("customer_id", F.col("churned").alias("label"), "prediction")
 
 
-def _forest(spark: SparkSession, data_dir: str):
+def _forest(spark: SparkSession, data_dir: str, run: str | None = None) -> tuple[DataFrame, PipelineModel]:
+    """The split customers and the forest: those kept by the ``churn_radar`` run in folder ``run``, or
+    new ones."""
+    if run:
+        return spark.read.parquet(f"{run}/customer_split"), PipelineModel.load(f"{run}/forest_model")
     split = prepared(spark, data_dir)
     return split, ops.fit_forest(ops.training_rows(split, _partitions(spark)))
 
 
-def churn_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 200-tree forest on the same split, predicting the test customers with P(churn)."""
-    split, model = _forest(spark, data_dir)
+def churn_forest(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """A 200-tree forest on the same split, predicting the test customers with P(churn).
+
+    This and the jobs below fit the forest, unless ``run`` names the folder of an earlier ``churn_radar``.
+    """
+    split, model = _forest(spark, data_dir, run)
     return ops.predict(model, split.filter("is_test"), ("customer_id", "churned")) \
         .select("customer_id", F.col("churned").alias("label"), "prediction", "probability")
 
 
-def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_scores(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The forest's churn probability in percent for every customer, training rows included."""
-    split, model = _forest(spark, data_dir)
+    split, model = _forest(spark, data_dir, run)
     return ops.churn_scores(model, split)
 
 
-def feature_importances(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def feature_importances(spark: SparkSession, data_dir: str, k: int = 10, run: str | None = None) -> DataFrame:
     """The forest's feature importances, ranked."""
-    _, model = _forest(spark, data_dir)
+    _, model = _forest(spark, data_dir, run)
     rows = [(name, imp, i + 1) for i, (name, imp) in enumerate(ops.feature_importances(model, k))]
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def call_list(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+def call_list(spark: SparkSession, data_dir: str, k: int = 15, run: str | None = None) -> DataFrame:
     """The not-yet-churned customers most likely to churn, with their figures."""
-    split, model = _forest(spark, data_dir)
+    split, model = _forest(spark, data_dir, run)
     return ops.call_list(ops.churn_scores(model, split), split, k)
 
 
@@ -134,7 +161,7 @@ def churn_radar(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """The churn view as one job.
 
     Writes the labelled customer features, fits the tree and the forest on one split, scores
-    every customer, writes the scores and the call list, saves the forest for later scoring,
+    every customer, writes the scores and the call list, saves both models for later scoring,
     and returns held-out accuracy against the majority and coin-flip baselines per model.
     """
     out = out_dir or config.new_run_dir(spark, "churn_radar")
@@ -145,7 +172,8 @@ def churn_radar(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     train = ops.training_rows(split, _partitions(spark))
     test = split.filter("is_test")
     models = {"tree": ops.fit_tree(train), "forest": ops.fit_forest(train)}
-    models["forest"].write().save(f"{out}/forest_model")
+    for name, model in models.items():
+        model.write().save(f"{out}/{name}_model")
     scores = config.write_table(ops.churn_scores(models["forest"], split), f"{out}/churn_scores")
     ops.call_list(scores, split).write.parquet(f"{out}/call_list")
     churn_rate = split.agg(F.avg(F.col("churned").cast("double"))).scalar()
@@ -158,15 +186,69 @@ def churn_radar(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                           "majority_accuracy", "beats_majority", "beats_coin_flip")
 
 
+def churn_rescore(spark: SparkSession, data_dir: str, run: str | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Score today's customers with the forest that an earlier ``churn_radar`` kept, and write a new call list.
 
-def churn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    Args:
+        run: the folder of that run. By default one is made first, over the same lines. A folder
+            without a forest is an error; nothing is trained instead.
+
+    Returns:
+        Every customer with the churn label and probability, and the place in the call list or null.
+    """
+    out = out_dir or config.new_run_dir(spark, "churn_rescore")
+    if run is None:
+        run = f"{out}/churn_radar"
+        churn_radar(spark, data_dir, run)
+    forest = PipelineModel.load(f"{run}/forest_model")
+    labelled = config.write_table(ops.churn_labels(_features(spark, data_dir)), f"{out}/customer_features")
+    scores = config.write_table(ops.churn_scores(forest, labelled), f"{out}/churn_scores")
+    calls = config.write_table(ops.call_list(scores, labelled), f"{out}/call_list")
+    return scores.join(calls.select("customer_id", F.col("rank").alias("call_rank")), "customer_id", "left") \
+        .select("customer_id", "churned", "churn_probability_pct", "call_rank")
+
+
+BACKTEST_SCHEMA = "customer_id string, churn_probability_pct double, call_rank bigint, stopped int"
+
+
+def churn_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, calls: int = 15) -> DataFrame:
+    """Would the call list have named the right customers?
+
+    The forest is fitted on what was known just over one churn threshold before the data's end. It ranks the
+    customers active then, and ``stopped`` says who has not ordered since. The share of those among the first
+    ``calls`` and among all is written too. There are no rows if nothing could be learned from at that time.
+    """
+    out = out_dir or config.new_run_dir(spark, "churn_backtest")
+    lines = orders.load_clean_lines(spark, data_dir)
+    cutoff = lines.agg(F.date_sub(F.max("order_date"), ops.CHURN_THRESHOLD_DAYS + 1)).first()[0]
+    known = lines.filter(F.col("order_date") <= F.lit(cutoff))
+    labelled = config.write_table(ops.churn_labels(ops.customer_features(known)), f"{out}/customer_features")
+    split = config.write_table(ev.stratified_split(labelled, "customer_id", "churned"), f"{out}/customer_split")
+    if split.filter("not is_test").isEmpty():
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    forest = ops.fit_forest(ops.training_rows(split, _partitions(spark)))
+    active = ops.churn_scores(forest, split.filter("churned = 0")).select("customer_id", "churn_probability_pct")
+    ranked = rank_all(active, [F.desc("churn_probability_pct"), F.asc("customer_id")], "call_rank",
+                      lambda df: config.write_table(df, f"{out}/ranked"))
+    later = lines.filter(F.col("order_date") > F.lit(cutoff)).select("customer_id", F.lit(0).alias("stopped")).distinct()
+    result = config.write_table(
+        ranked.join(later, "customer_id", "left").select(
+            "customer_id", "churn_probability_pct", "call_rank", F.coalesce("stopped", F.lit(1)).alias("stopped")),
+        f"{out}/backtest")
+    result.agg(F.avg(F.when(F.col("call_rank") <= calls, F.col("stopped"))).alias("stopped_share_of_calls"),
+               F.avg("stopped").alias("stopped_share")).write.parquet(f"{out}/summary")
+    return result
+
+
+def churn_confusion_matrix(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Per model (tree, forest): the four (actual, predicted) cells on the held-out customers,
     present even when empty."""
-    split = prepared(spark, data_dir)
-    train = ops.training_rows(split, _partitions(spark))
+    split, forest = _forest(spark, data_dir, run)
+    tree = PipelineModel.load(f"{run}/tree_model") if run else ops.fit_tree(ops.training_rows(split, _partitions(spark)))
     test = split.filter("is_test")
     parts = []
-    for name, model in (("tree", ops.fit_tree(train)), ("forest", ops.fit_forest(train))):
+    for name, model in (("tree", tree), ("forest", forest)):
         pred = ops.predict(model, test, ("customer_id", "churned"))
         parts.append(pred.withColumnRenamed("churned", "label").withColumn("model", F.lit(name)))
     return ev.confusion_matrix(parts[0].unionByName(parts[1]), ["model"])

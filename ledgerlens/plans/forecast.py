@@ -144,6 +144,30 @@ FROM fc
 """
 
 
+def sales_outlook(spark: SparkSession, data_dir: str, months: int = 6, out_dir: str | None = None) -> DataFrame:
+    """Forecast the months after the last observed one, and store the forecasts with a status.
+
+    The regression uses every observed month. A too-short series gives no rows and the status too_short.
+    """
+    out = out_dir or config.new_run_dir(spark, "sales_outlook")
+    stored = config.write_table(ops.outlook(_features(spark, data_dir), months), f"{out}/outlook")
+    stored.agg(F.when(F.count("*") > 0, "ok").otherwise("too_short").alias("status")).write.parquet(f"{out}/status")
+    return stored
+
+
+SALES_OUTLOOK_SQL = q.with_clean_lines(*_LAGS_CTES, "split AS (SELECT *, FALSE AS is_test FROM lags)", *_FIT_CTES[3:6]) + """
+SELECT step, CAST(last_month + to_months(step) AS DATE) AS order_month, s AS forecast, naive AS naive_forecast
+FROM (
+  WITH RECURSIVE ahead AS (
+    SELECT 0 AS step, CAST(sales AS DOUBLE) AS s, CAST(lag_1 AS DOUBLE) AS l1, CAST(lag_2 AS DOUBLE) AS l2,
+           sales AS naive, order_month AS last_month
+    FROM lags WHERE order_month = (SELECT max(order_month) FROM lags)
+    UNION ALL
+    SELECT step + 1, intercept + b1 * s + b2 * l1 + b3 * l2, s, l1, naive, last_month FROM ahead, coef WHERE step < 6)
+  SELECT * FROM ahead WHERE step > 0)
+"""
+
+
 def regional_sales_forecast(spark: SparkSession, data_dir: str,
                             test_months: int = ops.TEST_MONTHS) -> DataFrame:
     """Per region, the last ``test_months`` observed months forecast from their actual lags by

@@ -485,7 +485,7 @@ def direction_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = split.groupBy("ticker").agg(
         F.count_if(~F.col("is_test")).cast("bigint").alias("train_rows"),
         F.count_if(F.col("is_test")).cast("bigint").alias("test_rows"))
-    preds = direction.forest_predictions(split)
+    preds = direction.forest_predictions(split, config.new_run_dir(spark, "direction_experiment"))
     summary = ev.evaluation_summary(preds, ["ticker"]).drop("test_rows", "coin_flip")
     listed = prices.select("ticker").distinct()
     out = listed.join(sizes, "ticker", "left").join(summary, "ticker", "left")

@@ -75,8 +75,16 @@ def load_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Each run writes to a folder of its own, so a re-run over the same export gives the same
     table and never touches an earlier one. Returns the stored clean table.
     """
-    out = out_dir or config.new_run_dir(spark, "load_order_lines")
-    raw = _raw(spark, data_dir)
+    return _store_clean_lines(_raw(spark, data_dir), out_dir or config.new_run_dir(spark, "load_order_lines"))
+
+
+def load_orders_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", out_dir: str | None = None) -> DataFrame:
+    """``load_order_lines`` for an export saved as headed CSV: ``path`` is a file or a folder of files."""
+    return _store_clean_lines(orders.read_orders_csv(spark, path, encoding),
+                              out_dir or config.new_run_dir(spark, "load_orders_csv"))
+
+
+def _store_clean_lines(raw: DataFrame, out: str) -> DataFrame:
     orders.quarantined_lines(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return orders.write_clean_lines(orders.clean_order_lines(raw), f"{out}/order_lines")
 

@@ -7,6 +7,8 @@ a few dates are unreadable. ``clean_order_lines`` turns it into one typed row pe
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,14 +129,22 @@ def write_clean_lines(lines: DataFrame, path: str, target_rows_per_file: int = 5
 def read_orders_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Read a headed order export saved as CSV (UTF-8 or ISO-8859-1) into the raw layout.
 
+    Columns are found by their headers ("Row ID" or "row_id"), in any order; others are ignored, and a missing
+    one is an error. The files of a folder must have the same headers.
+
     Every field is read as text first, then the measures are cast, so a stray word in a number
-    column does not fail the read. Doubled quotes inside quoted fields are unescaped.
+    column does not fail the read. Doubled quotes inside quoted fields are unescaped. Fields may hold line
+    breaks, so one task reads a whole file; large exports should come as several files.
     """
     text = spark.read.options(header=True, escape='"', multiLine=True, encoding=encoding,
-                              inferSchema=False).csv(path)
+                              inferSchema=False, enforceSchema=False).csv(path)
+    headers = {re.sub(r"[^a-z0-9]+", "_", c.strip().lower()): c for c in text.columns}
+    missing = [name for name in schemas.RAW_ORDER_LINES.names if name not in headers]
+    if missing:
+        raise ValueError(f"{path} has no columns for {', '.join(missing)}")
     out = []
     for f in schemas.RAW_ORDER_LINES.fields:
-        c = F.col(f.name) if f.name in text.columns else F.lit(None)
+        c = F.col(f"`{headers[f.name]}`")
         out.append(c.try_cast(f.dataType).alias(f.name) if f.dataType.typeName() != "string"
                    else c.cast("string").alias(f.name))
     return text.select(*out)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,21 @@ def read_feed(spark: SparkSession, source: str, schema: StructType, files_per_ba
     return reader.parquet(source)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, so it may outgrow the executors' memory.
+
+    A stream that resumes from a checkpoint stays with the store that it began with.
+    """
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until an available-now query has consumed its input, surfacing its error."""
     query.awaitTermination()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import config, schemas
 from ledgerlens.sources import headlines as heads
-from ledgerlens.streaming.common import feed_path, read_feed, run_to_end
+from ledgerlens.streaming.common import feed_path, read_feed, run_to_end, state_on_disk
 
 
 def headline_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -24,7 +24,8 @@ def headline_stream(spark: SparkSession, source: str, table_path: str, checkpoin
         .outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(table_path)
+    with state_on_disk(spark):
+        return writer.start(table_path)
 
 
 def read_headline_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config, schemas
 from ledgerlens.operators import responses as ops
-from ledgerlens.streaming.common import feed_path, read_feed, run_to_end
+from ledgerlens.streaming.common import feed_path, read_feed, run_to_end, state_on_disk
 
 
 def response_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
@@ -46,7 +46,8 @@ def response_stream(spark: SparkSession, source: str, store: str, checkpoint: st
     writer = replies.writeStream.foreachBatch(validate).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def read_output(spark: SparkSession, store: str, name: str) -> DataFrame:

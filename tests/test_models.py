@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from ledgerlens.operators import churn as churn_ops
 from ledgerlens.operators import direction
 from ledgerlens.plans import churn, prices
+from tests.helpers import scratch
 
 
 def test_churn_scores_and_importances(spark, sf0001):
@@ -32,12 +34,47 @@ def test_churn_radar_sizes(spark, sf0001):
     assert all(r.majority_accuracy >= 0.5 for r in out.values())
 
 
-def test_forest_learns_a_planted_signal():
+def test_forests_learn_each_tickers_own_signal(spark):
+    """Made-up series: A rises after a gain, B after a loss, and C has no training rows."""
     rng = np.random.default_rng(0)
-    X = rng.normal(size=(400, 4))
-    y = (X[:, 0] + 0.1 * rng.normal(size=400) > 0).astype(float)
-    p = direction.forest_probabilities(X[:300], y[:300], X[300:], n_trees=50)
-    assert ((p > 0.5) == (y[300:] == 1)).mean() > 0.9
+    rows = []
+    for ticker, sign in (("A", 1), ("B", -1), ("C", 1)):
+        for day, x in enumerate(rng.normal(size=(300, 4)).tolist()):
+            rows.append((ticker, dt.date(2020, 1, 1) + dt.timedelta(day), day >= 200 or ticker == "C", int(sign * x[0] > 0), *x))
+    split = spark.createDataFrame(rows, "ticker string, trade_date date, is_test boolean, label int, "
+                                  + ", ".join(f"{c} double" for c in direction.FEATURES))
+    out = direction.forest_predictions(split, scratch() + "/forests", n_trees=20).collect()
+    assert {r.ticker for r in out} == {"A", "B"} and len(out) == 200
+    assert sum(r.prediction == r.label for r in out) > 180
+
+
+def test_stored_forest_is_reused(spark, sf0001):
+    run = scratch() + "/radar"
+    churn.churn_radar(spark, sf0001, run)
+    stored = {r.customer_id: r.churn_probability_pct for r in spark.read.parquet(f"{run}/churn_scores").collect()}
+    again = churn.churn_rescore(spark, sf0001, run).collect()
+    assert {r.customer_id: r.churn_probability_pct for r in again} == stored
+    active = sorted((r for r in again if r.churned == 0), key=lambda r: (-r.churn_probability_pct, r.customer_id))
+    assert [r.call_rank for r in active[:15]] == list(range(1, 16))
+    assert all(r.call_rank is None for r in active[15:]) and all(r.call_rank is None for r in again if r.churned)
+    assert [r.customer_id for r in churn.call_list(spark, sf0001, run=run).orderBy("rank").collect()] == \
+        [r.customer_id for r in active[:15]]
+    with pytest.raises(Exception, match="forest_model"):
+        churn.churn_rescore(spark, sf0001, scratch())
+
+
+def test_held_out_customers_are_predicted_by_tree_and_forest(spark, sf0001):
+    held_out = {r.customer_id: r.churned for r in churn.stratified_split(spark, sf0001).filter("is_test").collect()}
+    for job in (churn.churn_tree, churn.churn_forest):
+        assert {r.customer_id: r.label for r in job(spark, sf0001).collect()} == held_out
+
+
+def test_backtest_knows_only_the_past(spark, sf0001):
+    rows = churn.churn_backtest(spark, sf0001).collect()
+    order = sorted(rows, key=lambda r: (-r.churn_probability_pct, r.customer_id))
+    assert [r.call_rank for r in order] == list(range(1, len(rows) + 1)) and rows
+    labels = {r.customer_id: r.churned for r in churn.churn_labels(spark, sf0001).collect()}
+    assert all(r.stopped == labels[r.customer_id] for r in rows)
 
 
 def test_direction_experiment_rows(spark, sf001):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn, facts, forecast
 from ledgerlens.operators import sales as ops
+from ledgerlens.plans import sales
 from ledgerlens.sources import orders
 from tests.helpers import one, scratch
 
@@ -28,18 +29,15 @@ Yes,O2,,,,,,,,,,,
 Drew,West,,,,,,,,,,,
 '''
 
-HEADER_MAP = {"Row ID": "row_id", "Order ID": "order_id", "Order Date": "order_date",
-              "Customer ID": "customer_id", "Customer Name": "customer_name", "Segment": "segment",
-              "Region": "region", "Category": "category", "Product Name": "product_name",
-              "Sales": "sales", "Quantity": "quantity", "Discount": "discount", "Profit": "profit"}
+# Columns that no test here looks at; rows may end before them.
+OTHER_HEADERS = "Ship Date,Ship Mode,Country,City,State,Postal Code,Product ID,Sub-Category"
 
 
 def _write_export(encoding: str = "utf-8", text: str = EXPORT) -> str:
     folder = scratch()
     first, rest = text.split("\n", 1)
-    header = ",".join(HEADER_MAP[h] for h in first.split(","))
     with open(os.path.join(folder, "export.csv"), "w", encoding=encoding, newline="") as f:
-        f.write(header + "\n" + rest)
+        f.write(f"{first},{OTHER_HEADERS}\n{rest}")
     return folder
 
 
@@ -185,3 +183,22 @@ def test_half_given_range_means_full_range(spark, sf0001):
     assert k.revenue_delta_pct is None and k.prior_orders == 0
     full = one(jobs.kpi_summary(spark, sf0001))
     assert (k.revenue, k.orders) == (full.revenue, full.orders)
+
+
+def test_missing_columns_and_differing_files_are_errors(spark):
+    with pytest.raises(ValueError, match="ship_date"):
+        folder = scratch()
+        with open(os.path.join(folder, "export.csv"), "w") as f:
+            f.write(EXPORT)
+        orders.read_orders_csv(spark, folder)
+    folder = _write_export()
+    first, rest = EXPORT.split("\n", 1)
+    with open(os.path.join(folder, "more.csv"), "w") as f:
+        f.write(f"{OTHER_HEADERS},{first}\n" + rest)
+    with pytest.raises(Exception, match="(?i)header"):
+        orders.read_orders_csv(spark, folder).collect()
+
+
+def test_csv_load_gives_the_clean_lines(spark, lines):
+    stored = sales.load_orders_csv(spark, _write_export())
+    assert sorted(stored.collect()) == sorted(lines.collect())
