@@ -60,7 +60,7 @@ def daily_returns(prices: DataFrame) -> DataFrame:
                              simple_return(F.col("close"), F.lag("close").over(series())))
 
 
-def window_start(days: int) -> Column:
+def window_start(days: int | Column) -> Column:
     """First date of the trailing period ending on the ticker's own last trade date."""
     return F.date_sub(F.max("trade_date").over(whole_series()), days)
 
@@ -103,7 +103,7 @@ def price_history(prices: DataFrame, tickers: Sequence[str] | None = None, perio
     return sel.filter((F.col("trade_date") >= lo) & (F.col("trade_date") <= end))
 
 
-def indicator_rows(prices: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+def indicator_rows(prices: DataFrame, days: int | Column = DEFAULT_DAYS) -> DataFrame:
     """Per-row inputs of the stock indicators, computed in one window pass.
 
     ma20/ma50 and the previous close use the full history; ``in_period`` marks the trailing
@@ -128,9 +128,11 @@ def indicator_rows(prices: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
                simple_return(F.col("close"), F.col("prev_close"))))
 
 
-def stock_indicators(prices: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
+def stock_indicators(prices: DataFrame, days: int | Column = DEFAULT_DAYS) -> DataFrame:
     """One row per ticker as of its last trade date: close, daily and period change, moving
-    averages, annualised volatility of returns inside the period, and the trend."""
+    averages, annualised volatility of returns inside the period, and the trend.
+
+    ``days`` may be a column of ``prices`` that is the same on all rows of a ticker."""
     rows = indicator_rows(prices, days)
     last = F.max(F.struct("trade_date", "close", "prev_close", "ma20", "ma50")).alias("last")
     first = F.min(F.when(F.col("in_period"), F.struct("trade_date", "close"))).alias("first")
@@ -243,3 +245,17 @@ def direction_features(prices: DataFrame) -> DataFrame:
     kept = feats.dropna(subset=["daily_return", "ret_mean_5", "ret_mean_10", "ma20", "ma50"])
     return kept.select("ticker", "trade_date", "daily_return", "ret_mean_5", "ret_mean_10",
                        (F.col("ma20") > F.col("ma50")).cast("int").alias("ma_cross"), "label")
+
+
+def next_returns(returns: DataFrame, days: DataFrame) -> DataFrame:
+    """The return of each ticker's first trading day after a date.
+
+    ``days`` has distinct ``ticker`` and ``day``. Both series are merged into one per ticker and read
+    backwards, so no date is compared with every trading day. Without a later trading day, or
+    where that day has no return, ``next_return`` is null.
+    """
+    later = Window.partitionBy("ticker").orderBy(F.unix_date("day").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    traded = returns.select("ticker", F.col("trade_date").alias("day"), F.struct("daily_return").alias("traded"))
+    merged = traded.unionByName(days.select("ticker", "day"), allowMissingColumns=True)
+    found = merged.withColumn("next_return", F.last("traded", ignorenulls=True).over(later)["daily_return"])
+    return found.filter(F.col("traded").isNull()).select("ticker", "day", "next_return")

@@ -24,7 +24,7 @@ from ledgerlens.operators import facts as facts_ops
 from ledgerlens.operators import stock_facts as sf
 from ledgerlens.plans import prices as price_jobs
 from ledgerlens.plans import sql_common as q
-from ledgerlens.plans.responses import CLEAN_HEADLINES_CTE, _MINUTES_CTES
+from ledgerlens.plans.responses import CLEAN_HEADLINES_CTE, EXTRACT_INSIGHTS_SQL, _MINUTES_CTES
 from ledgerlens.sources import headlines as heads
 from ledgerlens.sources import orders
 
@@ -249,6 +249,87 @@ def stock_insights_refresh(spark: SparkSession, data_dir: str, providers=None, s
                             store or f"{out}/replies", out)
 
 
+def comparison_insights_refresh(spark: SparkSession, data_dir: str, providers=None, store: str | None = None,
+                                out_dir: str | None = None) -> DataFrame:
+    """For each two-stock comparison that the request log asks about: its facts and the latest usable
+    insight reply given to it.
+
+    Writes the insight cards of those replies and sends one request, with the labelled facts, per comparison
+    that has none. What comes back goes to ``store``, so the next run doesn't ask again; the returned
+    rows show the replies as they were before.
+    """
+    out = out_dir or config.new_run_dir(spark, "comparison_insights_refresh")
+    store = store or f"{out}/replies"
+    asked = config.read_table(spark, data_dir, "insight_requests").filter(
+        (F.col("task") == "stock_insights") & (F.size("tickers") == 2) & (F.col("tickers")[0] != F.col("tickers")[1]))
+    logged = asked.select("request_key", F.struct(
+        F.col("tickers")[0].alias("ticker_a"), F.col("tickers")[1].alias("ticker_b"),
+        F.coalesce("period_days", F.lit(price_jobs.ops.DEFAULT_DAYS)).alias("period_days")).alias("comparison")).distinct()
+    facts = config.write_table(
+        sf.comparison_facts(price_jobs._prices(spark, data_dir), logged.select("comparison").distinct()), f"{out}/facts")
+
+    given = _responses(spark, data_dir).filter(F.col("task") == "stock_insights")
+    usable = resp.insight_replies(given).filter(F.size("cards") > 0).select("request_key", "response_id", "received_at")
+    chosen = logged.join(usable, "request_key").groupBy("comparison").agg(
+        F.max(F.struct("received_at", "response_id")).alias("reply"))
+    listed = facts.groupBy("comparison").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("facts"))
+    rows = config.write_table(listed.join(chosen, "comparison", "left").select(
+        "comparison.*", F.col("facts.value").alias("facts"),
+        F.when(F.col("reply").isNotNull(), "ok").otherwise("pending").alias("status"),
+        "reply.response_id", "reply.received_at"), f"{out}/comparisons")
+    resp.extract_insights(given.join(rows.select("response_id"), "response_id", "left_semi")).write.parquet(f"{out}/insights")
+
+    key = F.struct("ticker_a", "ticker_b", "period_days")
+    pending = facts.join(rows.filter("status = 'pending'").select(key.alias("comparison")), "comparison", "left_semi")
+    about = F.to_json("comparison")
+    labelled = pending.select(F.xxhash64(about).alias("entity_no"), "pos", "label", "value").unionByName(
+        pending.select(F.xxhash64(about).alias("entity_no"), F.lit(0).alias("pos"), F.lit("comparison").alias("label"),
+                       about.alias("value")).distinct())
+    requests = req.requests_for("stock_insights", req.facts_payloads(labelled, "entity_no").withColumnRenamed("entity", "entity_id"))
+    stored = resp.insight_replies(read_store(spark, store)).filter(F.size("cards") > 0).select("request_key")
+    send_and_store(spark, requests.join(stored, "request_key", "left_anti"), providers, store)
+    return rows
+
+
+COMPARISON_INSIGHTS_REFRESH_SQL = price_jobs.with_prices(
+    """logged AS (
+  SELECT DISTINCT request_key, tickers[1] AS ticker_a, tickers[2] AS ticker_b, coalesce(period_days, 182) AS period_days
+  FROM insight_requests WHERE task = 'stock_insights' AND len(tickers) = 2 AND tickers[1] <> tickers[2])""",
+    "periods AS (SELECT DISTINCT period_days FROM logged)",
+    "last_days AS (SELECT ticker, max(trade_date) AS last_date FROM prices GROUP BY 1)",
+    """averages AS (
+  SELECT ticker, trade_date, close, lag(close) OVER w AS prev_close, lag(trade_date) OVER w AS prev_date,
+    CASE WHEN count(*) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma20,
+    CASE WHEN count(*) OVER w50 = 50 THEN avg(close) OVER w50 END AS ma50
+  FROM prices WINDOW w AS (PARTITION BY ticker ORDER BY trade_date),
+    w20 AS (PARTITION BY ticker ORDER BY trade_date ROWS 19 PRECEDING),
+    w50 AS (PARTITION BY ticker ORDER BY trade_date ROWS 49 PRECEDING))""",
+    """board AS (
+  SELECT ticker, period_days, (max_by(close, trade_date) / nullif(min_by(close, trade_date), 0) - 1) * 100 AS change,
+    stddev_samp(CASE WHEN prev_date >= last_date - period_days THEN close / nullif(prev_close, 0) - 1 END)
+      * sqrt(252) * 100 AS volatility,
+    max_by(CASE WHEN ma20 IS NULL OR ma50 IS NULL THEN 'insufficient' WHEN close > ma20 AND ma20 > ma50 THEN 'up'
+                WHEN close < ma20 AND ma20 < ma50 THEN 'down' WHEN ma20 > ma50 THEN 'up_unconfirmed'
+                ELSE 'unclear' END, trade_date) AS trend
+  FROM averages JOIN last_days USING (ticker) CROSS JOIN periods
+  WHERE trade_date >= last_date - period_days GROUP BY 1, 2)""",
+    """texts AS (SELECT ticker, period_days, coalesce(format('{:+.1f}%', change), 'N/A') AS change,
+  coalesce(format('{:.1f}%', volatility), 'N/A') AS volatility, trend FROM board)""",
+    "cards AS (" + EXTRACT_INSIGHTS_SQL + ")",
+    """chosen AS (
+  SELECT ticker_a, ticker_b, period_days, max({'at': received_at, 'id': r.response_id}) AS reply
+  FROM logged JOIN model_responses r USING (request_key)
+  WHERE r.task = 'stock_insights' AND r.response_id IN (SELECT response_id FROM cards) GROUP BY ALL)""") + """
+SELECT c.ticker_a, c.ticker_b, c.period_days,
+  [a.change, b.change, a.volatility, b.volatility, a.trend, b.trend] AS facts,
+  CASE WHEN reply IS NULL THEN 'pending' ELSE 'ok' END AS status, reply.id AS response_id, reply.at AS received_at
+FROM (SELECT DISTINCT ticker_a, ticker_b, period_days FROM logged) c
+JOIN texts a ON a.ticker = c.ticker_a AND a.period_days = c.period_days
+JOIN texts b ON b.ticker = c.ticker_b AND b.period_days = c.period_days
+LEFT JOIN chosen h ON h.ticker_a = c.ticker_a AND h.ticker_b = c.ticker_b AND h.period_days = c.period_days
+"""
+
+
 def _ticker_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed ticker's position in symbol order: the entity id of its requests."""
     return price_jobs._tickers(spark, data_dir).select(

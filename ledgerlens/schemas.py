@@ -43,6 +43,12 @@ MODEL_RESPONSES = _struct(
     ("latency_ms", _I), ("raw_json", _S),
 )
 
+INSIGHT_REQUESTS = _struct(
+    ("request_key", _S), ("task", _S), ("requested_at", _TS), ("tickers", T.ArrayType(_S)),
+    ("period_days", _I), ("regions", T.ArrayType(_S)), ("categories", T.ArrayType(_S)),
+    ("start_date", _DATE), ("end_date", _DATE),
+)
+
 RAW_SCHEMAS = {
     "order_lines": RAW_ORDER_LINES,
     "tickers": TICKERS,
@@ -50,6 +56,7 @@ RAW_SCHEMAS = {
     "meeting_notes": MEETING_NOTES,
     "headlines": HEADLINES,
     "model_responses": MODEL_RESPONSES,
+    "insight_requests": INSIGHT_REQUESTS,
 }
 
 MONEY = T.DecimalType(18, 4)

@@ -9,6 +9,7 @@ batches in any order, gives the same table, and nothing is ever overwritten or d
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,29 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
                       *[F.col(f"b.{c}").alias(c) for c in schemas.PRICE_COLUMNS[2:]])
 
 
+def set_aside_unlisted(bars: DataFrame, tickers: DataFrame, history_path: str) -> None:
+    """Keep bars of tickers that the directory doesn't list (yet) beside the history."""
+    bars.join(tickers, "ticker", "left_anti").write.mode("append").parquet(f"{history_path}_unlisted")
+
+
+def take_up_listed(spark: SparkSession, tickers: DataFrame, history_path: str) -> None:
+    """Add bars that were set aside to the history if their ticker is listed by now.
+
+    Days that the history already has from the same download are left out, so repeating this adds nothing.
+    """
+    try:
+        waiting = spark.read.schema(schemas.PRICE_BARS).parquet(f"{history_path}_unlisted")
+    except AnalysisException:
+        return
+    known = normalize_bars(waiting, tickers)
+    try:
+        stored = spark.read.schema(schemas.PRICE_HISTORY).parquet(history_path)
+        known = known.join(stored, ["ticker", "trade_date", "fetched_at"], "left_anti")
+    except AnalysisException:
+        pass  # nothing has been stored yet
+    append_to_history(known, history_path)
+
+
 def closes(prices: DataFrame) -> DataFrame:
     """Price rows with a close; every price operator reads only these."""
     return prices.filter(F.col("close").isNotNull())

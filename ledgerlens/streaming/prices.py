@@ -15,13 +15,17 @@ def price_history_stream(spark: SparkSession, source: str, tickers: DataFrame, h
     """Start the stream: each micro-batch's bars get their exchange-local trading day, the
     latest fetch per (ticker, trade_date) within the batch is appended to the history log, and
     the log is merged on read. A replayed batch appends rows already present, which the merge
-    absorbs, so a restart neither loses nor double-counts bars; bars weeks late simply merge."""
+    absorbs, so a restart neither loses nor double-counts bars; bars weeks late simply merge.
+    Bars of tickers that ``tickers`` lacks are set aside, and the next start with a directory that lists
+    them adds them."""
     bars = read_feed(spark, source, schemas.PRICE_BARS, files_per_batch)
     zones = tickers.select("ticker", "exchange_tz").cache()
+    src.take_up_listed(spark, zones, history_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         dated = src.with_trade_date(batch, zones)
         src.append_to_history(src.latest_bars(dated), history_path)
+        src.set_aside_unlisted(batch, zones, history_path)
 
     writer = bars.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:

@@ -89,3 +89,15 @@ def test_replayed_reply_batches_change_nothing(spark, sf001):
     run_to_end(sr.response_stream(spark, feed, store, f"{root}/lost"))  # the checkpoint is gone: the batch runs again
     assert {t: sr.read_output(spark, store, t).count() for t in tables} == before
     assert before["insights"] > 0
+
+
+def test_bars_of_a_ticker_listed_later_are_not_lost(spark, sf0001):
+    root = scratch()
+    bars, tickers = config.read_table(spark, sf0001, "price_bars"), config.read_table(spark, sf0001, "tickers")
+    bars.write.parquet(f"{root}/feed")
+    late = tickers.agg({"ticker": "max"}).first()[0]
+    for directory in (tickers.filter(tickers.ticker != late), tickers, tickers):
+        run_to_end(sp.price_history_stream(spark, f"{root}/feed", directory, f"{root}/history", f"{root}/checkpoint"))
+    assert sorted(src.read_history(spark, f"{root}/history").collect()) == sorted(src.normalize_bars(bars, tickers).collect())
+    log = spark.read.parquet(f"{root}/history")
+    assert log.count() == log.distinct().count()
