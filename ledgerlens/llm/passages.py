@@ -4,6 +4,9 @@ A window is ``WINDOW`` consecutive words. Its anchor is the run of ``ANCHOR`` wo
 hash, so equal windows have equal anchors wherever they stand. Consecutive windows with the same anchor form
 a segment, about a third of whose words are new. Only segments whose anchor occurs in several documents can
 repeat anything; just those are fetched as text and compared, and only with segments of the same anchor.
+
+A common sentence can be the anchor of any number of segments. Those are compared only with the earliest
+segments that have a window of theirs, so no group of segments grows with the number of documents.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import kept, scratch_tables
-from ledgerlens.llm.words import range_hashes, runs, span_hashes, split_words, window_hashes
+from ledgerlens.llm.words import range_hashes, runs, span_hashes, split_words, window_hashes, within_text
 
 WINDOW = 50
 ANCHOR = 10
-#: Segments that are compared in one go, about.
+#: Segments that are compared in one go, about. An anchor with more of them is dealt out over several groups.
 SEGMENTS_PER_GROUP = 1000
 
 _KEYS = ["anchor", "content", "windows"]
@@ -86,6 +89,41 @@ def _segment_words(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame
         work, "doc_id long, anchor long, content long, windows int, lead int, words binary")
 
 
+def _window_codes(segment_words: DataFrame, window: int) -> DataFrame:
+    """A row for each window of the segments, with a hash of its words (``code``)."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs(batch, "words"):
+                words = split_words(run.column("words"))
+                first = np.flatnonzero(within_text(words.first, window))
+                codes = range_hashes(span_hashes(words.data, words.starts, words.ends), first, first + window)
+                rows = run.select(names).take(pa.array(words.text_of()[first]))
+                yield pa.record_batch([*rows.columns, pa.array(codes.view(np.int64))], [*names, "code"])
+
+    names = ["doc_id", *_KEYS]
+    return segment_words.mapInArrow(work, "doc_id long, anchor long, content long, windows int, code long")
+
+
+def _with_earliest(segment_words: DataFrame, window: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Deal segments out to groups (``part``, below 0) together with the earliest segment for each of their windows.
+
+    A segment is ``asked`` about in one group and may stand in others for comparison. Segments whose windows are
+    all new are in no group, unless others repeat them.
+    """
+    codes = store(_window_codes(segment_words, window))
+    earliest = store(codes.groupBy("anchor", "code")
+                     .agg(F.min(F.struct("doc_id", "content", "windows")).alias("source"), F.max("doc_id").alias("high"))
+                     .where("source.doc_id < high").drop("high"))
+    pairs = store(codes.join(earliest, ["anchor", "code"]).where("doc_id > source.doc_id").select(*_KEYS, "source").distinct())
+    groups = 1 + pairs.count() // SEGMENTS_PER_GROUP
+    both = F.array(F.struct("content", "windows", F.lit(True).alias("asked")),
+                   F.struct("source.content", "source.windows", F.lit(False).alias("asked")))
+    members = store(pairs.select("anchor", (-1 - F.pmod("content", F.lit(groups))).alias("part"), F.inline(both))
+                    .groupBy("part", *_KEYS).agg(F.max("asked").alias("asked")))
+    return segment_words.join(members, _KEYS)
+
+
 def repeated_ranges(docs: DataFrame, compare: Callable[[pd.DataFrame, int], list[np.ndarray]], window: int = WINDOW) -> DataFrame:
     """Find the words of each document that lie in a window which a document with a smaller id has too.
 
@@ -110,7 +148,7 @@ def repeated_ranges(docs: DataFrame, compare: Callable[[pd.DataFrame, int], list
         for repeats in compare(frame, window):
             edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2)
             own.append([{"first": a, "last": b + window - 2} for a, b in edges.tolist()])
-        return frame[_KEYS].assign(own=own)
+        return frame[_KEYS].assign(own=own)[frame["asked"]]
 
     with scratch_tables(docs.sparkSession, "passages") as store:
         places = store(segments(docs, window))
@@ -119,10 +157,12 @@ def repeated_ranges(docs: DataFrame, compare: Callable[[pd.DataFrame, int], list
                        .where("low < high").select("anchor"))
         wanted = store(places.join(shared, "anchor", "left_semi"))
         distinct = store(wanted.groupBy(*_KEYS).agg(F.min(F.struct("doc_id", "first", "lead")).alias("x")).select(*_KEYS, "x.*"))
-        several = store(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
-        compared = distinct.join(several, "anchor", "left_semi")
-        groups = 1 + distinct.count() // SEGMENTS_PER_GROUP
-        own = store(_segment_words(docs, compared, window).withColumn("part", F.pmod("anchor", F.lit(groups)))
+        several = store(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+        crowded = store(several.where(F.col("n") > SEGMENTS_PER_GROUP).select("anchor"))
+        words = store(_segment_words(docs, distinct.join(several, "anchor", "left_semi"), window))
+        groups = 1 + words.count() // SEGMENTS_PER_GROUP
+        dealt = words.join(crowded, "anchor", "left_anti").withColumns({"part": F.pmod("anchor", F.lit(groups)), "asked": F.lit(True)})
+        own = store(dealt.unionByName(_with_earliest(words.join(crowded, "anchor", "left_semi"), window, store))
                     .groupBy("part").applyInPandas(solve, f"anchor long, content long, windows int, own {RANGES}"))
         first_seen = store(distinct.select(*_KEYS, F.col("doc_id").alias("low")).join(own, _KEYS, "left"))
         whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") + (window - 2)).alias("last")))

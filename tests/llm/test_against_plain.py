@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import automata, near_copies, passages, quality, suffixes
 from ledgerlens.llm.decontaminate import count_benchmark_words, find_benchmark_words, remove_benchmark_words
+from ledgerlens.llm.words import span_hashes, split_words, window_hashes
 from tests.llm import plain
 
 
@@ -80,6 +82,30 @@ def test_repeated_passages(docs, texts, remove):
         assert n_removed or got[i][2] == texts[i]
 
 
+def anchor_hash(sentence):
+    words = split_words(pa.array([sentence]))
+    return int(window_hashes(span_hashes(words.data, words.starts, words.ends), passages.ANCHOR).min())
+
+
+@pytest.mark.parametrize("compare", [automata.match_earlier, suffixes.match_neighbours])
+def test_common_sentence_makes_no_large_group(spark, monkeypatch, compare):
+    monkeypatch.setattr(passages, "SEGMENTS_PER_GROUP", 50)
+    rnd = np.random.default_rng(8)
+    some = lambda count: " ".join(f"w{x}" for x in rnd.integers(0, 10**9, count))
+    # windows take the run of words with the smallest hash as their anchor, so this sentence is nearly always it
+    sentence = min((some(10) for _ in range(2000)), key=anchor_hash)
+    longer = f"{some(30)} {sentence} {some(30)}"
+    texts = {i: f"{some(45)} {longer if i % 4 == 0 else sentence} {some(45)}" for i in range(1200)}
+
+    def bounded(segments, window):
+        assert len(segments) < 400
+        return compare(segments, window)
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    cut = passages.cut_ranges(docs, passages.repeated_ranges(docs, bounded))
+    assert by_id(cut, "n_words", "n_removed") == {i: x[:2] for i, x in plain.repeated_words(texts).items()}
+
+
 def test_repeated_rows_are_no_earlier_document(spark, texts):
     rows = spark.createDataFrame([(5, texts[130])] * 2 + [(None, texts[130]), (None, None)], "doc_id long, text string")
     assert [r.n_removed for r in automata.remove_repeated_passages(rows).collect()] == [0] * 4
