@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,6 +35,11 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Those of them that layouts also give to what holds the whole page, as in "no-sidebar".
+WRAPPER_NAMES = re.compile(
+    r"^<form>$|(?:^|[_-])(?:ads?|banner|footer|header|menu|nav|navbar|navigation|sidebar|toolbar|widget)(?:$|[_-])", re.IGNORECASE)
+#: Words outside links that make a block running text.
+RUNNING = 10
 #: Elements and class names that hold an article.
 MAIN = frozenset("article main".split())
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.IGNORECASE)
@@ -49,15 +55,41 @@ class Block(NamedTuple):
     main: bool
 
 
+def _is_wrapper(mark: str, wrappers: set[str]) -> bool:
+    """Whether a mark is one of the wrappers, or only adds to its name what says nothing of surroundings."""
+    return mark in wrappers or any(mark.startswith(x) and not ASIDE_NAMES.search(mark[len(x) :]) for x in wrappers)
+
+
+def _wrappers(blocks: list[Block], marks: list[list[str]], in_article: list[bool]) -> set[str]:
+    """The marks of surroundings that stand on what holds the article itself.
+
+    If all of a page's articles are marked (or all running text, on a page without such an element), the marks over
+    most of the text are wrong, and are taken away until an article is free.
+    """
+    own = [b.words - b.link_words for b in blocks]
+    articles = in_article if any(in_article) else [n >= RUNNING for n in own]
+    wrappers: set[str] = set()
+    while not any(a and all(_is_wrapper(x, wrappers) for x in m) for a, m in zip(articles, marks)):
+        held: Counter[str] = Counter()
+        for n, m in zip(own, marks):
+            held.update({x: n for x in m if WRAPPER_NAMES.search(x) and not _is_wrapper(x, wrappers)})
+        if not held or 2 * max(held.values()) <= sum(own):
+            break
+        wrappers.add(max(held, key=held.__getitem__))
+    return wrappers
+
+
 def text_blocks(page: str | None) -> list[Block]:
     """Cut a page into its text blocks, in page order.
 
     Character references are decoded and white space becomes single spaces. Blocks without text are left
     out. Broken or missing end tags only end the elements that are open.
     """
+    marks: list[list[str]] = []
+    in_article: list[bool] = []
     blocks: list[Block] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, list[str], bool]] = []
     links, link_words, position = 0, 0, 0
 
     def add_text(raw: str) -> None:
@@ -71,7 +103,9 @@ def text_blocks(page: str | None) -> list[Block]:
         nonlocal link_words
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, text.count(" ") + 1, link_words, any(x[1] for x in open_tags), any(x[2] for x in open_tags)))
+            marks.append([mark for x in open_tags for mark in x[1]])
+            in_article.append(any(x[0] in MAIN and not x[1] for x in open_tags))
+            blocks.append(Block(text, text.count(" ") + 1, link_words, bool(marks[-1]), any(x[2] for x in open_tags)))
         parts.clear()
         link_words = 0
 
@@ -97,10 +131,14 @@ def text_blocks(page: str | None) -> list[Block]:
                 open_tags.pop()
             names = " ".join(x.strip("\"'") for x in _NAMES.findall(tag[3]))
             inside = any(x[2] for x in open_tags)
-            aside = bool(name in ASIDE and not (name == "header" and inside) or names and ASIDE_NAMES.search(names))
-            open_tags.append((name, aside and name not in ("body", "html"), name in MAIN or bool(names and MAIN_NAMES.search(names))))
+            aside = [f"<{name}>"] if name in ASIDE and not (name == "header" and inside) else []
+            if names and name not in ("body", "html") and ASIDE_NAMES.search(names):
+                aside += [x for x in names.split() if ASIDE_NAMES.search(x)]
+            open_tags.append((name, aside, name in MAIN or bool(names and MAIN_NAMES.search(names))))
     add_text(page[position:])
     end_block()
+    if wrappers := _wrappers(blocks, marks, in_article):
+        return [b._replace(aside=not all(_is_wrapper(x, wrappers) for x in m)) for b, m in zip(blocks, marks)]
     return blocks
 
 
@@ -119,8 +157,8 @@ def block_features(blocks: list[Block]) -> np.ndarray:
 def labelled_pages() -> Iterator[str]:
     """Small made-up pages to learn from. Blocks of the word ``text`` are main text, the others are not.
 
-    They cover common layouts: with and without an element for the article, and with surroundings that are
-    marked by elements, by class names or only by their links.
+    They cover common layouts: with and without an element for the article, with surroundings that are
+    marked by elements, by class names or only by their links, and with such a mark around the whole page.
     """
     say = lambda word, count: " ".join([word] * count)
     link = lambda count: f'<a href="/">{say("menu", count)}</a>'
@@ -130,6 +168,7 @@ def labelled_pages() -> Iterator[str]:
         ("<header>{side}{menu}</header>", "<div id='content'>{body}</div>", "<aside>{side}</aside><form>{side}</form>"),
         ("<div>{menu}</div>", "<div>{body}</div>", "<div>{menu}</div>"),
         ("<div class='cookie-notice'>{side}</div>", "<article>{body}<div class='share'>{side}</div></article>", "<div class='related'>{menu}</div>"),
+        ("<form><div class='no-sidebar'><nav>{menu}</nav>", "<article>{body}</article>", "<div class='sidebar'>{side}</div></div></form>"),
     ]
     for before, middle, after in layouts:
         for size in (1, 4, 12, 40, 120):

@@ -78,3 +78,22 @@ def test_main_text(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(df).collect()}
     expected = {1: f"A title\n\n{clean}\n\n{clean}", 2: clean, 3: "", 4: "", 5: ""}
     assert got == {i: (t, len(t)) for i, t in expected.items()}
+
+
+def test_marks_around_the_whole_page_lose_no_article(spark):
+    say = "Some words of an article that go on for a while, up to the end of the line."
+    page = f"<nav><a href='/'>Home</a></nav><article><h1>A title</h1><p>{say}</p><p>{say}</p></article><div class='sidebar'><p>Read more</p></div>"
+    widget = "<div class='elementor-widget elementor-widget-{}'><div class='elementor-widget-container'>{}</div></div>"
+    pages = [
+        f"<form action='/'>{page}</form>",
+        f"<div class='content-sidebar-wrap'>{page}</div>",
+        f"<p>A short line about this site and all that it has to offer</p><div class='no-sidebar'>{page}</div>",
+        "<main>" + widget.format("heading", "<h1>A title</h1>") + widget.format("text-editor", f"<p>{say}</p><p>{say}</p>")
+        + widget.format("share-buttons", "<p>Tell your friends</p>"),
+        f"{page}<div class='comments'>{f'<p>{say}</p>' * 9}</div>",
+    ]
+    df = spark.createDataFrame(list(enumerate(["u"] * 5)), "page_id long, url string").join(
+        spark.createDataFrame(list(enumerate(pages)), "page_id long, html string"), "page_id")
+    got = {r.page_id: r.text for r in extract_main_text(df).collect()}
+    article = f"A title\n\n{say}\n\n{say}"
+    assert {i: t.removeprefix("A short line about this site and all that it has to offer\n\n") for i, t in got.items()} == dict.fromkeys(range(5), article)
