@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.config import new_run_dir, table_path, write_table
 from ledgerlens.llm.automata import remove_repeated_passages
@@ -18,8 +19,28 @@ from ledgerlens.llm.quality import judge_quality
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def with_own_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Give every row a ``doc_id`` of its own, since the stages tell documents apart by it.
+
+    Rows without an id get new ones above the largest. Of rows with the same id, one keeps it and the others get
+    new ones too: copies among them then go with the near copies, and different documents stay.
+    """
+    root = new_run_dir(spark, "ids")
+    unclear = write_table(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("id")),
+                          os.path.join(root, "unclear"))
+    if unclear.isEmpty():
+        return docs
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    rows = write_table(docs.join(unclear, same, "left_semi").withColumn("_row", F.monotonically_increasing_id()), os.path.join(root, "rows"))
+    keepers = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("_row")).select("_row", F.lit(True).alias("_keeps"))
+    above = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
+    numbered = rows.join(keepers, "_row", "left").withColumn("doc_id", F.when(F.col("_keeps"), F.col("doc_id")).otherwise(F.col("_row") + above))
+    return docs.join(unclear, same, "left_anti").unionByName(numbered.drop("_row", "_keeps"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
+    docs = with_own_ids(spark, docs)
     rejected = judge_quality(docs).where("not kept").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti")
 
