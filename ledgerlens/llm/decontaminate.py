@@ -90,8 +90,8 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     Words are runs of ASCII letters and digits and non-ASCII characters, with A-Z as a-z. A null text has
     none. All columns and rows of ``docs`` stay as they are; a column named ``benchmark_hits`` is replaced.
 
-    The benchmark's windows are sent to the tasks ``BLOCK`` at a time, so their memory is bounded however
-    large the benchmark is.
+    The benchmark's windows are sent to the tasks about ``BLOCK`` at a time, so what is sent is bounded however
+    large the benchmark is. A document's hits grow with the number of items that have its phrases.
     """
     spark = docs.sparkSession
     docs = docs.withColumn("benchmark_hits", F.array().cast(HITS))
@@ -99,7 +99,8 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
         windows = store(item_windows(benchmark, window))
         blocks = max(1, -(-windows.count() // BLOCK))
         for block in range(blocks):
-            rows = windows.where(F.pmod("code", F.lit(blocks)) == block).collect()
+            # Dealt by item too: very many items can share a phrase, and each may be found in a pass of its own.
+            rows = windows.where(F.pmod(F.xxhash64("code", "item"), F.lit(blocks)) == block).collect()
             docs = _scan(kept(docs) if block else docs, spark.sparkContext.broadcast(_lookups(rows)))
     return docs
 

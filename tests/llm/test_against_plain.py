@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import automata, near_copies, passages, quality, suffixes
+from ledgerlens.llm import automata, decontaminate, near_copies, passages, quality, suffixes
 from ledgerlens.llm.decontaminate import count_benchmark_words, find_benchmark_words, remove_benchmark_words
 from ledgerlens.llm.words import span_hashes, split_words, window_hashes
 from tests.llm import plain
@@ -132,6 +132,21 @@ def test_benchmark_in_several_passes(spark, docs, texts, monkeypatch):
     assert got == plain.benchmark_hits(texts, items)
 
 
+def test_shared_prompt_is_sent_in_parts(spark, monkeypatch):
+    sent = []
+    lookups = decontaminate._lookups
+    monkeypatch.setattr(decontaminate, "BLOCK", 200)
+    monkeypatch.setattr(decontaminate, "_lookups", lambda rows: sent.append(len(rows)) or lookups(rows))
+    prompt = "choose the one best answer to the question that follows"
+    items = {i: f"{prompt} q{i}" for i in range(400)}
+    texts = {1: f"now {prompt} q7", 2: "nothing of it", 3: f"{prompt} and {prompt}"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = by_id(count_benchmark_words(find_benchmark_words(docs, benchmark)), "n_words", "n_hit", "items")
+    assert got == plain.benchmark_hits(texts, items)
+    assert sum(sent) == 800 and max(sent) < 300
+
+
 def test_empty_tables(spark, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     for df in (quality.judge_quality(no_docs), near_copies.near_copy_groups(no_docs), automata.remove_repeated_passages(no_docs),
