@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import new_run_dir, table_path
 from ledgerlens.llm.automata import remove_repeated_passages
 from ledgerlens.llm.decontaminate import count_benchmark_words, find_benchmark_words
+from ledgerlens.llm.infilling import make_infilling, restore_texts
 from ledgerlens.llm.language import learn_and_predict
 from ledgerlens.llm.main_text import extract_main_text
 from ledgerlens.llm.near_copies import near_copy_groups
@@ -17,6 +18,7 @@ from ledgerlens.llm.quality import judge_quality
 from ledgerlens.llm.suffixes import remove_repeated_spans
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.warc import read_archives, write_archives
+from ledgerlens.llm.whitening import whiten, whole_steps
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +86,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_benchmark_words(found).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 uncorrelated components of every embedding, in steps of 1/64. A deviation beyond a long's range is null."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", whole_steps(F.col("embedding")).alias("steps"))
+    return whiten(vectors, components=16).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, as checksums, with those of the texts rebuilt from them."""
+    checksum = lambda text: F.sha2(F.col(text).cast("binary"), 256)
+    return restore_texts(make_infilling(_table(spark, data_dir, "documents"))).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", checksum("output").alias("output_sha256"), checksum("text").alias("restored_sha256"))
