@@ -12,6 +12,7 @@ from ledgerlens.llm.infilling import make_infilling, restore_texts
 from ledgerlens.llm.language import learn_and_predict
 from ledgerlens.llm.main_text import extract_main_text
 from ledgerlens.llm.near_copies import near_copy_groups
+from ledgerlens.llm.ngram_join import similar_groups
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.pieces import tokenizer_file
 from ledgerlens.llm.quality import judge_quality
@@ -94,6 +95,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return whiten(vectors, components=16).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that have at least 85 % of their distinct four-word shingles in common."""
+    return similar_groups(_table(spark, data_dir, "documents"), shingle=4, percent=85)
+
+
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill-in-the-middle examples of all documents, as checksums, with those of the texts rebuilt from them."""
     checksum = lambda text: F.sha2(F.col(text).cast("binary"), 256)
