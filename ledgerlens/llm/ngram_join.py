@@ -24,7 +24,7 @@ from ledgerlens.llm.storage import kept, scratch_tables
 from ledgerlens.llm.words import LOWER, mixed, runs, span_hashes, split_words, window_hashes, within_text
 
 #: Tokens in a block of sets, where each set counts as ``_SET`` more.
-BLOCK = 1 << 20
+BLOCK = 1 << 22
 _SET = 1000
 _COUNTED = np.uint64(1 << 62)  # hashes below this are counted: a quarter of all
 

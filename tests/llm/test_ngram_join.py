@@ -46,7 +46,7 @@ def near_texts(texts):
     return rows
 
 
-@pytest.mark.parametrize("block", [1 << 20, 12_000])
+@pytest.mark.parametrize("block", [1 << 22, 12_000])
 def test_same_groups_as_all_pairs(spark, near_texts, block):
     docs = spark.createDataFrame([(i, t, "x", 3) for i, t in near_texts.items()], "doc_id long, text string, part string, n_shingles int").repartition(6)
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(docs, block=block).collect()}
