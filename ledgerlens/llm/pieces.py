@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import sys
 from collections.abc import Callable, Iterable
 
 from tokenizers import Tokenizer
@@ -13,8 +14,8 @@ from tokenizers import Tokenizer
 #: with what comes after, so texts can be cut in front of such spaces.
 BEFORE_SPACE = re.compile(r"(?<=\S) ")
 
-#: Pieces that a Python worker remembers; each takes about 150 bytes.
-MAX_KNOWN = 1_000_000
+#: Bytes of pieces and results that a Python worker remembers, about.
+MAX_KNOWN = 100_000_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -38,12 +39,14 @@ class KnownPieces(dict):
 
     def __init__(self, encode: Callable[[list], Iterable]):
         super().__init__()
-        self._encode = encode
+        self._encode, self._bytes = encode, 0
 
     def learn(self, pieces: Iterable) -> None:
-        """Encode those pieces that aren't known yet, in one batch."""
-        wanted = set(pieces)
-        if len(self) + len(wanted) > MAX_KNOWN:
+        """Encode those pieces that aren't known yet, in one batch. All known ones are forgotten first if they take too much memory."""
+        if self._bytes > MAX_KNOWN:
             self.clear()
-        new = [x for x in wanted if x not in self]
-        self.update(zip(new, self._encode(new)))
+            self._bytes = 0
+        new = [x for x in set(pieces) if x not in self]
+        for piece, result in zip(new, self._encode(new)):
+            self[piece] = result
+            self._bytes += sys.getsizeof(piece) + sys.getsizeof(result) + 60

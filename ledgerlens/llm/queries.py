@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import new_run_dir, table_path
 from ledgerlens.llm.automata import remove_repeated_passages
-from ledgerlens.llm.decontaminate import count_benchmark_words, find_benchmark_words
+from ledgerlens.llm.decontaminate import count_benchmark_words
 from ledgerlens.llm.infilling import make_infilling, restore_texts
 from ledgerlens.llm.language import learn_and_predict
 from ledgerlens.llm.main_text import extract_main_text
@@ -83,10 +83,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that also stand in a benchmark item, as ten-word windows."""
-    found = find_benchmark_words(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
-    return count_benchmark_words(found).select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+    items = F.coalesce("items", F.array())
+    return count_benchmark_words(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items).cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

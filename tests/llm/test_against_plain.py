@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import automata, decontaminate, near_copies, passages, quality, suffixes
-from ledgerlens.llm.decontaminate import count_benchmark_words, find_benchmark_words, remove_benchmark_words
+from ledgerlens.llm.decontaminate import count_benchmark_words, remove_benchmark_words
 from ledgerlens.llm.words import span_hashes, split_words, window_hashes
 from tests.llm import plain
 
@@ -111,15 +111,21 @@ def test_repeated_rows_are_no_earlier_document(spark, texts):
     assert [r.n_removed for r in automata.remove_repeated_passages(rows).collect()] == [0] * 4
 
 
+def counted(docs, benchmark):
+    found = by_id(count_benchmark_words(docs, benchmark), "n_words", "n_hit", "items")
+    return {i: (n_words, n_hit, items or []) for i, (n_words, n_hit, items) in found.items()}
+
+
 def test_benchmark_words(spark, docs, texts):
     words = (texts[130] or "").split()
     items = {1: " ".join(words[100:130]), 2: " ".join(words[125:140]).upper(), 3: "one; TWO", 4: None, 5: "...", 10: texts[20], 11: "same"}
     benchmark = spark.createDataFrame([*items.items(), (None, "x"), (1, items[1])], "item_id long, text string")
     expected = plain.benchmark_hits(texts, items)
-    found = find_benchmark_words(docs, benchmark)
-    got = by_id(count_benchmark_words(found), "n_words", "n_hit", "items")
+    got = counted(docs, benchmark)
     assert got == expected
-    left = by_id(remove_benchmark_words(docs, benchmark), "text")
+    cut = remove_benchmark_words(docs, benchmark)
+    assert cut.schema == docs.schema
+    left = by_id(cut, "text")
     for i, (n_words, n_hit, _) in expected.items():
         assert (left[i][0] == texts[i]) if not n_hit else len(plain.LOWER_WORD.findall(left[i][0].translate(plain.A_TO_Z))) == n_words - n_hit
 
@@ -128,11 +134,11 @@ def test_benchmark_in_several_passes(spark, docs, texts, monkeypatch):
     monkeypatch.setattr("ledgerlens.llm.decontaminate.BLOCK", 40)
     items = {1: texts[130][:900], 2: texts[20]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    got = by_id(count_benchmark_words(find_benchmark_words(docs, benchmark)), "n_words", "n_hit", "items")
+    got = counted(docs, benchmark)
     assert got == plain.benchmark_hits(texts, items)
 
 
-def test_shared_prompt_is_sent_in_parts(spark, monkeypatch):
+def test_shared_prompt_is_sent_once(spark, monkeypatch):
     sent = []
     lookups = decontaminate._lookups
     monkeypatch.setattr(decontaminate, "BLOCK", 200)
@@ -142,15 +148,15 @@ def test_shared_prompt_is_sent_in_parts(spark, monkeypatch):
     texts = {1: f"now {prompt} q7", 2: "nothing of it", 3: f"{prompt} and {prompt}"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = by_id(count_benchmark_words(find_benchmark_words(docs, benchmark)), "n_words", "n_hit", "items")
+    got = counted(docs, benchmark)
     assert got == plain.benchmark_hits(texts, items)
-    assert sum(sent) == 800 and max(sent) < 300
+    assert sum(sent) == 401 and max(sent) < 200
 
 
 def test_empty_tables(spark, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     for df in (quality.judge_quality(no_docs), near_copies.near_copy_groups(no_docs), automata.remove_repeated_passages(no_docs),
-               suffixes.remove_repeated_spans(no_docs), count_benchmark_words(find_benchmark_words(no_docs, none))):
+               suffixes.remove_repeated_spans(no_docs), count_benchmark_words(no_docs, none)):
         assert df.count() == 0
 
 
