@@ -8,7 +8,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -132,13 +131,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048) -> Data
         tasks = max(1, round(pieces.count() / PIECES_PER_TASK))
         order = [F.desc("length"), "doc_id", "piece", "ids_crc32"]
 
-        def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sequences = OpenSequences(length, MAX_OPEN, TaskContext.get().partitionId() << 40)
-            for frame in frames:
-                placed = [sequences.place(size) for size in frame["length"].tolist()]
-                frame["sequence_id"], frame["offset"] = [x for x, _ in placed], [x for _, x in placed]
-                yield frame
+            for batch in batches:
+                placed = [sequences.place(size) for size in batch.column("length").to_pylist()]
+                columns = [pa.array([x[i] for x in placed], pa.int64()) for i in (0, 1)]
+                yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, "sequence_id", "offset"])
 
         dealt = pieces.repartition(tasks, "doc_id", "piece").sortWithinPartitions(*order)
-        return kept(dealt.mapInPandas(work, "doc_id long, piece int, start long, length long, ids_crc32 long, "
-                                            "sequence_id long, offset long"))
+        return kept(dealt.mapInArrow(work, "doc_id long, piece int, start long, length long, ids_crc32 long, "
+                                           "sequence_id long, offset long"))

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 #: with what comes after, so texts can be cut in front of such spaces.
 BEFORE_SPACE = re.compile(r"(?<=\S) ")
 
-#: Bytes of pieces and results that a Python worker remembers, about.
-MAX_KNOWN = 100_000_000
+#: Bytes of recent pieces and results that a Python worker remembers, about, and as many of earlier ones.
+MAX_RECENT = 20_000_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -39,14 +39,15 @@ class KnownPieces(dict):
 
     def __init__(self, encode: Callable[[list], Iterable]):
         super().__init__()
-        self._encode, self._bytes = encode, 0
+        self._encode, self._bytes, self._earlier = encode, 0, {}
 
     def learn(self, pieces: Iterable) -> None:
-        """Encode those pieces that aren't known yet, in one batch. All known ones are forgotten first if they take too much memory."""
-        if self._bytes > MAX_KNOWN:
+        """Encode those pieces that aren't known yet, in one batch. What hasn't come back for long is forgotten."""
+        if self._bytes > MAX_RECENT:
+            self._earlier, self._bytes = dict(self), 0
             self.clear()
-            self._bytes = 0
-        new = [x for x in set(pieces) if x not in self]
-        for piece, result in zip(new, self._encode(new)):
-            self[piece] = result
-            self._bytes += sys.getsizeof(piece) + sys.getsizeof(result) + 60
+        missing = [x for x in set(pieces) if x not in self]
+        new = [x for x in missing if x not in self._earlier]
+        self.update((x, self._earlier[x]) for x in missing if x in self._earlier)
+        self.update(zip(new, self._encode(new)))
+        self._bytes += sum(map(sys.getsizeof, missing)) + sum(sys.getsizeof(self[x]) + 60 for x in missing)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 #: Bytes between words: the space and the ASCII controls from tab to carriage return.
 SPACE = np.zeros(256, bool)
