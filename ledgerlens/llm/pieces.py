@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 BEFORE_SPACE = re.compile(r"(?<=\S) ")
 
 #: Bytes of recent pieces and results that a Python worker remembers, about, and as many of earlier ones.
-MAX_RECENT = 20_000_000
+MAX_RECENT = 15_000_000
 
 
 def tokenizer_file(name: str) -> str:
