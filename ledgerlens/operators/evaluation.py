@@ -31,6 +31,18 @@ def chronological_split(df: DataFrame, keys: Sequence[str], order: str, fraction
     return df.withColumn("is_test", F.row_number().over(w_desc) <= k)
 
 
+def common_date_split(df: DataFrame, order: str, fraction: float = 0.2, minimum: int = 10) -> DataFrame:
+    """Mark the rows of the latest dates as test rows (``is_test``), the same dates for all series.
+
+    k = max(floor(fraction x n), minimum) of the n distinct dates, so no series' training row is later than
+    another's test row.
+    """
+    dates = df.select(order).distinct()
+    k = max(int(dates.count() * Fraction(str(fraction))), minimum)
+    first = dates.orderBy(F.desc(order)).limit(k).agg(F.min(order)).first()[0]
+    return df.withColumn("is_test", F.col(order) >= F.lit(first))
+
+
 def _metrics(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     correct = (F.col("label") == F.col("prediction")).cast("int")
     return df.groupBy(*keys).agg(

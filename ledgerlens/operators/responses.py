@@ -4,7 +4,7 @@ Each extractor reads distinct replies of its tasks, parses the JSON once, keeps
 items in order, cleans their text (trim, then delete backticks, asterisks and underscores) and
 numbers them. Unusable replies go to a rejects table with a reason instead of failing the job:
 ``not_json`` when the text is not a JSON object, ``no_usable_items`` when nothing is kept.
-Everything runs as built-in expressions; no reply is handled in Python.
+Replies are read once in Python, which keeps their numbers and repeated keys; the rest runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -39,13 +39,20 @@ POSITIVE_WORDS = ("leader", "leads", "top ", "strong", "grow", "increas", "outpe
                   "calm")
 
 
+def with_exact_json(responses: DataFrame) -> DataFrame:
+    """Add the readable form of each reply. Jobs with several outputs store it, so that no reply is read twice."""
+    return responses.withColumn("exact_json", J.exact("raw_json"))
+
+
 def distinct_replies(responses: DataFrame, tasks: Sequence[str]) -> DataFrame:
     """One row per response ID of the given tasks, with the parsed reply ``v``.
 
     Rows sharing a response ID are copies, so any one represents them.
     """
     kept = responses.filter(F.col("task").isin(list(tasks))).dropDuplicates(["response_id"])
-    return kept.withColumn("v", J.parse(F.col("raw_json")))
+    if "exact_json" not in kept.columns:
+        kept = with_exact_json(kept)
+    return kept.withColumn("v", J.parse(F.col("exact_json")))
 
 
 def _canonical(value: Column, choices: Sequence[str], default: str) -> Column:

@@ -499,6 +499,19 @@ def direction_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.when(ok, F.col(c)).alias(c) for c in model_cols])
 
 
+def market_direction_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per ticker, how well one forest that learned from all tickers together predicts the held-out days, against the baselines.
+
+    Writes the same measures over all test rows together (``overall``), with ``status`` too_short if nothing can be learned.
+    """
+    out = out_dir or config.new_run_dir(spark, "market_direction_experiment")
+    rows = config.write_table(ops.direction_features(_prices(spark, data_dir)), f"{out}/rows")
+    preds = config.write_table(direction.market_predictions(ev.common_date_split(rows, "trade_date")), f"{out}/predictions")
+    status = F.when(F.col("test_rows") > 0, "ok").otherwise("too_short").alias("status")
+    ev.evaluation_summary(preds).drop("coin_flip").select(status, "*").write.parquet(f"{out}/overall")
+    return ev.evaluation_summary(preds, ["ticker"]).drop("coin_flip")
+
+
 _YEAR_HISTORY = """hist AS (
   SELECT ticker, trade_date, close FROM prices
   WHERE trade_date >= CAST((SELECT max(trade_date) FROM prices) - INTERVAL 12 MONTH AS DATE)

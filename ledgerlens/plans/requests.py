@@ -93,11 +93,22 @@ def _usable_minutes(replies: DataFrame) -> DataFrame:
     return resp.minutes_replies(replies).filter("ok").select("response_id", "meeting_id", "received_at")
 
 
-def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meetings with notes that have no usable minutes reply yet."""
-    notes = _notes(spark, data_dir).filter(~F.col("blank")).select("meeting_id")
-    answered = _usable_minutes(_responses(spark, data_dir)).select("meeting_id")
-    return notes.join(answered, "meeting_id", "left_anti")
+def pending_requests(spark: SparkSession, data_dir: str, providers: Sequence[Provider] | None = None,
+                     store: str | None = None) -> DataFrame:
+    """Meetings with notes that have no usable minutes reply yet, neither in the reply table nor in ``store``.
+
+    With ``providers``, just these meetings' requests are sent, and each successful reply is stored under its request key, so
+    a second run over the same store sends none. The result lists what was pending when the run began.
+    """
+    notes = _notes(spark, data_dir)
+    answered = _usable_minutes(_all_replies(spark, data_dir, store)).select("meeting_id")
+    pending = notes.filter(~F.col("blank")).join(answered, "meeting_id", "left_anti")
+    if not providers:
+        return pending.select("meeting_id")
+    run = config.new_run_dir(spark, "pending_requests")
+    requests = config.write_table(req.requests_for("meeting_minutes", req.notes_payloads(pending)), f"{run}/requests")
+    send_and_store(spark, requests, providers, store or f"{run}/replies")
+    return requests.select(F.col("entity_id").alias("meeting_id"))
 
 
 PENDING_REQUESTS_SQL = "WITH " + _MINUTES_CTES + f"""
@@ -136,7 +147,6 @@ def send_and_store(spark: SparkSession, pending: DataFrame, providers: Sequence[
     return outcomes
 
 
-
 def enrich_requests(spark: SparkSession, data_dir: str, providers: Sequence[Provider] | None = None,
                     store: str | None = None, partitions: int = 8) -> DataFrame:
     """Send every pending minutes, sentiment and digest request to ``providers`` in order of
@@ -338,11 +348,10 @@ def _ticker_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_insights_refresh(spark: SparkSession, data_dir: str, providers=None,
                                 store: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """From each ticker's direction-experiment results (the forest against its baselines) to
+    """From how well the market's forest predicts each ticker, against its baselines, to
     cached insight requests and validated, tone-tagged cards."""
     out = out_dir or config.new_run_dir(spark, "prediction_insights_refresh")
-    results = price_jobs.direction_experiment(spark, data_dir).filter(F.col("status") == "ok") \
-        .withColumn("coin_flip", F.lit(0.5))
+    results = price_jobs.market_direction_experiment(spark, data_dir).withColumn("coin_flip", F.lit(0.5))
     facts = sf.prediction_facts(results)
     keyed = facts.join(_ticker_numbers(spark, data_dir), "ticker").drop("ticker")
     payloads = req.facts_payloads(keyed, "ticker_no")

@@ -87,9 +87,11 @@ def meeting_minutes_report(spark: SparkSession, data_dir: str, out_dir: str | No
     missing. Writes the report and the action items of the chosen replies."""
     out = out_dir or config.new_run_dir(spark, "meeting_minutes_report")
     notes = heads.distinct_notes(config.read_table(spark, data_dir, "meeting_notes"))
-    replies = ops.minutes_replies(_responses(spark, data_dir)).filter("ok")
+    responses = _responses(spark, data_dir).filter(F.col("task") == ops.MINUTES_TASK)
+    responses = config.write_table(ops.with_exact_json(responses), f"{out}/replies")
+    replies = ops.minutes_replies(responses).filter("ok")
     chosen = ops.latest_usable(replies.filter(F.col("meeting_id").isNotNull()), "meeting_id")
-    stats = ops.meeting_stats(_responses(spark, data_dir)).drop("meeting_id")
+    stats = ops.meeting_stats(responses).drop("meeting_id")
     picked = chosen.join(stats, "response_id")
     report = notes.select("meeting_id", "blank").join(picked, "meeting_id", "left")
     status = F.when(F.col("blank"), "blank_notes") \
@@ -100,7 +102,7 @@ def meeting_minutes_report(spark: SparkSession, data_dir: str, out_dir: str | No
         *[F.when(ok, F.col(c)).alias(c) for c in
           ("response_id", "action_items", "high_items", "owners", "discussion_points")])
     stored = config.write_table(result, f"{out}/report")
-    items = ops.extract_action_items(_responses(spark, data_dir))
+    items = ops.extract_action_items(responses)
     items.join(stored.filter("status = 'ok'").select("response_id"), "response_id", "left_semi") \
         .write.parquet(f"{out}/action_items")
     return stored

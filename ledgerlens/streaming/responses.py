@@ -25,7 +25,7 @@ def response_stream(spark: SparkSession, source: str, store: str, checkpoint: st
 
     def validate(batch: DataFrame, batch_id: int) -> None:
         marks = {"micro_batch": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)}
-        batch = batch.persist()
+        batch = ops.with_exact_json(batch).persist()
         status = ops.reply_status(batch)
         rejected = status.filter(F.col("status") == "rejected").select("response_id", "reason")
         outputs = {

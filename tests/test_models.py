@@ -7,9 +7,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as churn_ops
-from ledgerlens.operators import direction
+from ledgerlens.operators import direction, evaluation
 from ledgerlens.plans import churn, prices
 from tests.helpers import scratch
 
@@ -89,6 +90,27 @@ def test_direction_experiment_rows(spark, sf001):
             assert r.accuracy is None and r.train_rows == 0
 
 
+def test_market_forest_learns_across_tickers(spark, sf001):
+    days = spark.range(60).selectExpr("date_add(DATE'2026-01-01', CAST(id AS INT)) AS trade_date", "id")
+    # Made-up returns: the day after a rise is a fall.
+    rows = days.crossJoin(spark.range(6).selectExpr("concat('T', id) AS ticker", "id AS t")).selectExpr(
+        "ticker", "trade_date", "CAST(pmod(id + t, 2) AS INT) AS label", "IF(pmod(id + t, 2) = 1, -0.01, 0.01) * (1 + t) AS daily_return",
+        "0.0 AS ret_mean_5", "0.0 AS ret_mean_10", "0 AS ma_cross").filter("ticker <> 'T5' OR trade_date > DATE'2026-02-20'")
+    split = evaluation.common_date_split(rows, "trade_date")
+    assert split.filter("is_test").agg(F.min("trade_date")).first()[0] == dt.date(2026, 2, 18)
+    predicted = direction.market_predictions(split, n_trees=40).collect()
+    assert len(predicted) == 5 * 12 + 9 and all(r.label == r.prediction for r in predicted)
+    short = evaluation.common_date_split(rows.filter("trade_date <= DATE'2026-01-09'"), "trade_date")
+    assert direction.market_predictions(short).collect() == []
+
+    out = scratch()
+    result = prices.market_direction_experiment(spark, sf001, out_dir=out).collect()
+    overall = spark.read.parquet(f"{out}/overall").collect()
+    assert len({r.ticker for r in result}) == len(result) > 2
+    assert all(r.tn + r.fp + r.fn + r.tp == r.test_rows for r in result)
+    assert [r.status for r in overall] == ["ok"] and overall[0].test_rows == sum(r.test_rows for r in result)
+
+
 def test_churn_confusion_cells_cover_the_test_set(spark, sf0001):
     cells = churn.churn_confusion_matrix(spark, sf0001).collect()
     n = churn.customer_features(spark, sf0001).count()

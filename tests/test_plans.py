@@ -29,14 +29,20 @@ def test_date_filter_reaches_stored_table(spark, sf001):
     assert "product_name" not in plan.split("ReadSchema")[-1].split("\n")[0]
 
 
-@pytest.mark.parametrize("job", [sales.kpi_vs_prior, sales.top_customers, prices.stock_kpis,
-                                 prices.direction_features, responses.meeting_stats,
-                                 responses.extract_sentiment])
+@pytest.mark.parametrize("job", [sales.kpi_vs_prior, sales.top_customers, prices.stock_kpis, prices.direction_features])
 def test_no_python_in_relational_jobs(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("job", [responses.meeting_stats, responses.extract_sentiment])
+def test_replies_are_read_once(spark, sf0001, job):
+    """Python reads each reply, since VARIANT alone changes numbers and rejects repeated keys. The rest stays on the JVM."""
+    plan = _plan(job(spark, sf0001))
+    assert plan.count("ArrowEvalPython [") == 1
+    assert not any(node in plan for node in PYTHON_NODES if node not in ("ArrowEvalPython", "PythonUDF"))
+
+
 @pytest.mark.parametrize("job", [sales.kpi_vs_prior, prices.stock_kpis, sales.top_products])
 def test_same_result_for_any_partitioning(spark, sf001, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
