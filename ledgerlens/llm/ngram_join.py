@@ -26,6 +26,7 @@ from ledgerlens.llm.words import LOWER, mixed, runs, span_hashes, split_words, w
 #: Tokens in a block of sets, where each set counts as ``_SET`` more.
 BLOCK = 1 << 22
 _SET = 1000
+_POOLS = 16  # small parts are compared in tasks of this share of a block, so that a few parts still make many tasks
 _COUNTED = np.uint64(1 << 62)  # hashes below this are counted: a quarter of all
 
 Store = Callable[[DataFrame], DataFrame]
@@ -162,7 +163,7 @@ def _links(members: DataFrame, store: Store, percent: int, limit: int) -> DataFr
     """Links that join all sets that belong together, from blocks of about ``limit`` tokens."""
     weights = members.groupBy("part").agg(F.ceil(F.sum("weight") / limit).alias("blocks"), F.sum("weight").alias("weight"))
     weights = store(weights)
-    pools = (weights.agg(F.sum("weight")).first()[0] or 0) // limit + 1
+    pools = _POOLS * (weights.agg(F.sum("weight")).first()[0] or 0) // limit + 1
     blocks = store(members.join(weights.select("part", "blocks"), "part").withColumn("block", F.expr("pmod(set_id, blocks)")))
     # Many small parts are compared in one task. Their trees part at the top.
     found = [store(_compare(blocks.select("set_id", "tokens", F.col("set_id").alias("known"), F.lit(3).alias("side"),
