@@ -109,7 +109,7 @@ def text_blocks(page: str | None) -> list[Block]:
         parts.clear()
         link_words = 0
 
-    page = _HIDDEN.sub(" ", page or "")
+    page = _HIDDEN.sub(lambda x: "" if x[0].startswith("<!--") else " ", page or "")
     for tag in _TAG.finditer(page):
         add_text(page[position : tag.start()])
         position = tag.end()
@@ -133,7 +133,9 @@ def text_blocks(page: str | None) -> list[Block]:
             inside = any(x[2] for x in open_tags)
             aside = [f"<{name}>"] if name in ASIDE and not (name == "header" and inside) else []
             if names and name not in ("body", "html") and ASIDE_NAMES.search(names):
-                aside += [x for x in names.split() if ASIDE_NAMES.search(x)]
+                # Within an article, a header is that of the article or of a section.
+                own = any(x[0] in MAIN for x in open_tags)
+                aside += [x for x in names.split() if ASIDE_NAMES.search(x.lower().replace("header", "") if own else x)]
             open_tags.append((name, aside, name in MAIN or bool(names and MAIN_NAMES.search(names))))
     add_text(page[position:])
     end_block()

@@ -97,3 +97,12 @@ def test_marks_around_the_whole_page_lose_no_article(spark):
     got = {r.page_id: r.text for r in extract_main_text(df).collect()}
     article = f"A title\n\n{say}\n\n{say}"
     assert {i: t.removeprefix("A short line about this site and all that it has to offer\n\n") for i, t in got.items()} == dict.fromkeys(range(5), article)
+
+
+def test_headers_and_comments_inside_an_article(spark):
+    say = "Some words of an article that go on for a while, up to the end of the line."
+    page = (f"<div class='site-header'><a href='/'>Home</a></div><article><header class='entry-header'><h1>A title</h1></header><p>{say}</p>"
+            f"<h2 class='section-header'>A part</h2><p>It rose by 5<!-- value -->% in a year, which is more than anyone had thought.</p></article>"
+            "<div class='footer-menu'><a href='/'>About</a></div>")
+    got = extract_main_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first().text
+    assert got == f"A title\n\n{say}\n\nA part\n\nIt rose by 5% in a year, which is more than anyone had thought."
