@@ -63,9 +63,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "lang", "source", "text").mapInArrow(work, schema)
 
 
-#: Groups with fewer texts share an estimate with the other small sources of their language, and
-#: what is left after that shares one.
-MIN_GROUP = 200
+#: How many texts of a group weigh as much as what is known of its language (and those of a language as much as
+#: what is known of all texts).
+PRIOR_TEXTS = 150
 #: The share of a group's texts that its estimate rests on.
 CORE_SHARE = 0.75
 #: Makes the spread of the closest 75 % of five normal variables that of all: 0.75 / P(chi2_7 < q),
@@ -90,7 +90,7 @@ _SIZE = len(FEATURES)
 
 
 def _estimates(sums: DataFrame, spread: float) -> DataFrame:
-    """Turn each group's count, sums and sums of products into its centre and inverse covariance."""
+    """Turn each part's count, sums and sums of products into its centre, covariance and the inverse of that."""
     floors = np.diag([floor**2 for _, floor in FEATURES.values()])
 
     def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,11 +98,11 @@ def _estimates(sums: DataFrame, spread: float) -> DataFrame:
             rows = []
             for part, n, total, products in frame.itertuples(index=False):
                 centre = np.asarray(total) / n
-                covariance = np.asarray(products).reshape(_SIZE, _SIZE) / n - np.outer(centre, centre)
-                rows.append((part, centre.tolist(), np.linalg.inv(covariance * spread + floors).ravel().tolist()))
-            yield pd.DataFrame(rows, columns=["part", "centre", "inverse"])
+                covariance = (np.asarray(products).reshape(_SIZE, _SIZE) / n - np.outer(centre, centre)) * spread + floors
+                rows.append((part, n, centre.tolist(), covariance.ravel().tolist(), np.linalg.inv(covariance).ravel().tolist()))
+            yield pd.DataFrame(rows, columns=["part", "n", "centre", "covariance", "inverse"])
 
-    return sums.mapInPandas(work, "part string, centre array<double>, inverse array<double>")
+    return sums.mapInPandas(work, "part string, n long, centre array<double>, covariance array<double>, inverse array<double>")
 
 
 def _squared_distance() -> Column:
@@ -135,9 +135,40 @@ def core_estimates(vectors: DataFrame, store: Callable[[DataFrame], DataFrame])
     return found
 
 
+def blend(levels: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Mix estimates (``n``, ``centre``, ``covariance``), the most general first, into one centre and covariance.
+
+    Each further one weighs as much as ``n`` texts against ``PRIOR_TEXTS``. The distance between two centres adds nothing
+    to the covariance: a few bad texts with a source of their own would hide behind it.
+    """
+    centre, covariance = np.zeros(_SIZE), np.zeros((_SIZE, _SIZE))
+    for level, x in enumerate(levels):
+        weight = x["n"] / (x["n"] + PRIOR_TEXTS) if level else 1.0
+        covariance = weight * np.reshape(x["covariance"], (_SIZE, _SIZE)) + (1 - weight) * covariance
+        centre = weight * np.asarray(x["centre"]) + (1 - weight) * centre
+    return centre, covariance
+
+
+def _blended(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The centre and inverse covariance of each group (``levels``: the parts that it belongs to, itself last)."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mixed_levels = [blend(sorted(x, key=lambda y: y["level"])) for x in batch.column("found").to_pylist()]
+            yield pa.record_batch([batch.column("own"), pa.array([c.tolist() for c, _ in mixed_levels], pa.list_(pa.float64())),
+                                   pa.array([np.linalg.inv(v).ravel().tolist() for _, v in mixed_levels], pa.list_(pa.float64()))],
+                                  ["own", "centre", "inverse"])
+
+    return (groups.select("own", F.posexplode("levels").alias("level", "part")).join(estimates, "part")
+            .groupBy("own").agg(F.collect_list(F.struct("level", "n", "centre", "covariance")).alias("found"))
+            .mapInArrow(work, "own string, centre array<double>, inverse array<double>"))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Judge each document by fixed minimums and against the others of its language and source.
 
+    The estimate of every group is blended with those of its language and of all texts, by the number of its texts.
+
     Args:
         docs: ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored.
 
@@ -151,16 +182,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     with scratch_tables(docs.sparkSession, "quality") as store:
         failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
         judged = store(text_statistics(docs).withColumn("base_failed", failed))
-        passed = judged.where("not base_failed").withColumns({
-            "lang": F.coalesce("lang", F.lit("")), "source": F.coalesce("source", F.lit(""))})
-        sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
-        pools = sizes.where(F.col("n") < MIN_GROUP).groupBy("lang").agg(F.sum("n").alias("pool"))
-        parts = store(sizes.join(pools, "lang", "left").select("lang", "source", (
-            F.when(F.col("n") >= MIN_GROUP, F.concat_ws("\n", "lang", "source"))
-            .when(F.col("pool") >= MIN_GROUP, F.concat("lang", F.lit("\n\n"))).otherwise("\n\n\n")).alias("part")))
-        vectors = store(passed.join(parts, ["lang", "source"]).select(
-            "doc_id", *STATISTICS, "part", *[F.expr(how).cast("double").alias(name) for name, (how, _) in FEATURES.items()]))
-        placed = vectors.join(core_estimates(vectors, store), "part").select(
+        own = F.to_json(F.array("lang", "source"))
+        vectors = store(judged.where("not base_failed").select(
+            "doc_id", *STATISTICS, own.alias("own"), F.array(F.lit("[]"), F.to_json(F.array("lang")), own).alias("levels"),
+            *[F.expr(how).cast("double").alias(name) for name, (how, _) in FEATURES.items()]))
+        estimates = core_estimates(vectors.select(F.explode("levels").alias("part"), *FEATURES), store)
+        groups = store(_blended(vectors.select("own", "levels").distinct(), estimates))
+        placed = vectors.join(groups, "own").select(
             "doc_id", *STATISTICS, F.lit(False).alias("base_failed"), F.sqrt(_squared_distance()).alias("distance"))
         return kept(placed.unionByName(judged.where("base_failed").drop("lang", "source"), allowMissingColumns=True)
                     .withColumn("kept", F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(False))))

@@ -41,6 +41,28 @@ def test_quality_rejects_what_stands_out(spark):
     assert not any(got[i][0] for i in range(600, 640))
 
 
+def test_small_groups_lean_on_their_language():
+    def estimate(n, centre, spread):
+        return {"n": n, "centre": [centre] * 5, "covariance": (np.eye(5) * spread).ravel().tolist()}
+
+    everything = estimate(10_000, 0.0, 1.0)
+    centres = [quality.blend([everything, estimate(n, 4.0, 1.0)])[0][0] for n in (1, 149, 150, 151, 10**6)]
+    assert centres == sorted(centres) and centres[0] < 0.1 and centres[2] == 2.0 and centres[-1] > 3.9
+    centre, covariance = quality.blend([everything, estimate(150, 4.0, 3.0)])
+    assert np.allclose(centre, 2) and np.allclose(covariance, 2 * np.eye(5))
+
+
+def test_spoiled_texts_of_a_small_source_go(spark):
+    rnd = np.random.default_rng(4)
+    clean = [" ".join(f"w{x}" for x in rnd.integers(0, 9000, rnd.integers(60, 900))) for _ in range(320)]
+    marked = [x.replace(" ", "$$$ ") for x in clean[:5]]  # deliberately spoiled
+    sources = ["big"] * 300 + [None] * 10 + [""] * 10 + ["bad"] * 5
+    docs = spark.createDataFrame([(i, x, None, s) for i, (x, s) in enumerate(zip(clean + marked, sources))],
+                                 "doc_id long, text string, lang string, source string")
+    got = by_id(quality.judge_quality(docs), "kept")
+    assert [got[i][0] for i in range(325)] == [True] * 320 + [False] * 5
+
+
 def test_near_copy_groups(docs, texts):
     got = by_id(near_copies.near_copy_groups(docs), "fingerprint", "component_id")
     prints = {i: plain.fingerprint(t) for i, t in texts.items()}
