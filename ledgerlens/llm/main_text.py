@@ -35,6 +35,14 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Those of them that parts of an article have in their names too, as in "share-price" or "related-work", and the words
+#: that stand beside them in the names of surroundings.
+SHARED_NAMES = frozenset("menu related share sharing social".split())
+BESIDE = frozenset(
+    "area article articles bar block bottom box btn button buttons card cards container content count counts email entry facebook "
+    "follow footer group icon icons inner item items left links link list main media module more nav network networks news page "
+    "panel post posts primary print reading right row section stories story text this title tools top topics twitter whatsapp "
+    "widget wrap wrapper".split())
 #: Those of them that layouts also give to what holds the whole page, as in "no-sidebar".
 WRAPPER_NAMES = re.compile(
     r"^<form>$|(?:^|[_-])(?:ads?|banner|footer|header|menu|nav|navbar|navigation|sidebar|toolbar|widget)(?:$|[_-])", re.IGNORECASE)
@@ -55,6 +63,16 @@ class Block(NamedTuple):
     main: bool
 
 
+def _marks_surroundings(name: str, in_article: bool) -> bool:
+    """Whether a class name speaks of surroundings. Within an article, a header is that of the article or of a
+    section, and a word such as "share" only counts alone or beside words that say nothing else."""
+    name = name.lower()
+    if in_article:
+        parts = [x for x in re.split("[_-]+", name.replace("header", "")) if x]
+        name = "-".join(x for x in parts if x not in SHARED_NAMES or all(y in SHARED_NAMES or y in BESIDE for y in parts))
+    return bool(ASIDE_NAMES.search(name))
+
+
 def _is_wrapper(mark: str, wrappers: set[str]) -> bool:
     """Whether a mark is one of the wrappers, or only adds to its name what says nothing of surroundings."""
     return mark in wrappers or any(mark.startswith(x) and not ASIDE_NAMES.search(mark[len(x) :]) for x in wrappers)
@@ -133,9 +151,8 @@ def text_blocks(page: str | None) -> list[Block]:
             inside = any(x[2] for x in open_tags)
             aside = [f"<{name}>"] if name in ASIDE and not (name == "header" and inside) else []
             if names and name not in ("body", "html") and ASIDE_NAMES.search(names):
-                # Within an article, a header is that of the article or of a section.
-                own = any(x[0] in MAIN for x in open_tags)
-                aside += [x for x in names.split() if ASIDE_NAMES.search(x.lower().replace("header", "") if own else x)]
+                in_main = any(x[0] in MAIN for x in open_tags)
+                aside += [x for x in names.split() if _marks_surroundings(x, in_main)]
             open_tags.append((name, aside, name in MAIN or bool(names and MAIN_NAMES.search(names))))
     add_text(page[position:])
     end_block()

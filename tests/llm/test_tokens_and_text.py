@@ -106,3 +106,20 @@ def test_headers_and_comments_inside_an_article(spark):
             "<div class='footer-menu'><a href='/'>About</a></div>")
     got = extract_main_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first().text
     assert got == f"A title\n\n{say}\n\nA part\n\nIt rose by 5% in a year, which is more than anyone had thought."
+
+
+def test_names_of_article_parts(spark):
+    say = "Some words of an article that go on for a while, up to the end of the line."
+    page = (f"<article><h1>A title</h1><p>{say}</p><p class='share-price'>It closed at 12.</p><div class='related-work'><p>{say}</p></div>"
+            "<div class='share-buttons'><p>Tell your friends</p></div><div class='related'><p>Read this too</p></div>"
+            f"<p class='ad'>Buy it now</p><p>{say}</p></article>")
+    got = extract_main_text(spark.createDataFrame([(1, "u", page)] * 2, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == [f"A title\n\n{say}\n\nIt closed at 12.\n\n{say}\n\n{say}"] * 2
+
+
+def test_pages_without_rows_and_very_long_ones(spark):
+    schema = "page_id long, url string, html string, text string, n_chars string"
+    assert extract_main_text(spark.createDataFrame([], schema)).count() == 0
+    say = "Some words of an article that go on for a while, up to the end of the line."
+    page = f"<article>{f'<p>{say}</p>' * 30_000}</article><footer>Us</footer>"
+    assert extract_main_text(spark.createDataFrame([(1, None, page, "x", "y")], schema)).first().text == "\n\n".join([say] * 30_000)
