@@ -43,8 +43,12 @@ def business_facts(lines: DataFrame) -> DataFrame:
     more categories) bottom category and category gap, (with two or more regions) worst region
     and region gap, top customer, loss-making top customer, top product.
     """
-    kpi = lines.agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"),
-                    F.count(F.lit(1)).alias("n"))
+    return facts_of_totals(ops.all_totals(lines))
+
+
+def facts_of_totals(totals: DataFrame) -> DataFrame:
+    """``business_facts`` from the breakdowns of ``all_totals``. Each fact reads ``totals``, so store them first."""
+    kpi = ops.totals_by(totals).agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"), F.sum("n_lines").alias("n"))
     kpi = kpi.withColumn("margin", ops.margin_pct(F.col("profit"), F.col("revenue")))
     has = F.col("n") > 0
     parts = [_emit(kpi,
@@ -52,7 +56,7 @@ def business_facts(lines: DataFrame) -> DataFrame:
                    _fact(2, "total_profit", fmt_money(F.col("profit")), has),
                    _fact(3, "margin", fmt_pct(F.col("margin")), has))]
 
-    cat = ops.category_spread(lines)
+    cat = ops.category_spread(ops.totals_by(totals, "category"))
     parts.append(_emit(
         cat,
         _fact(4, "top_category", _named(
@@ -65,7 +69,7 @@ def business_facts(lines: DataFrame) -> DataFrame:
             F.col("bottom_category").isNotNull()),
         _fact(7, "category_gap", fmt_money(F.col("gap")), F.col("gap").isNotNull())))
 
-    reg = ops.region_spread(lines)
+    reg = ops.region_spread(ops.totals_by(totals, "region"))
     parts.append(_emit(
         reg,
         _fact(5, "best_region", _named("best_region", fmt_money(F.col("best_profit")),
@@ -74,7 +78,7 @@ def business_facts(lines: DataFrame) -> DataFrame:
                                         F.lit(" profit")), F.col("worst_region").isNotNull()),
         _fact(9, "region_gap", fmt_money(F.col("gap")), F.col("gap").isNotNull())))
 
-    top = ops.top_customers(lines)
+    top = ops.top_customers(ops.totals_by(totals, "customer_name"))
     leader = F.col("rank") == 1
     parts.append(_emit(top, _fact(10, "top_customer", _named(
         "customer_name", fmt_money(F.col("sales")), F.lit(" revenue, "),
@@ -84,7 +88,7 @@ def business_facts(lines: DataFrame) -> DataFrame:
         "customer_name", fmt_money(F.col("sales")), F.lit(" revenue, "),
         fmt_money(F.col("profit")), F.lit(" profit")))))
 
-    prod = ops.top_products(lines)
+    prod = ops.top_products(ops.totals_by(totals, "product_name"))
     parts.append(_emit(prod, _fact(12, "top_product", _named(
         "product_name", fmt_money(F.col("sales")), F.lit(" revenue, "),
         fmt_money(F.col("profit")), F.lit(" profit, "), fmt_pct(F.col("margin_pct")),

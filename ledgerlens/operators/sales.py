@@ -157,6 +157,32 @@ def breakdown(lines: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     return kept.groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(TOTAL).alias(m) for m in measures])
 
 
+#: The dimensions that sales are broken down by, and the combinations that the dashboard and the facts need.
+DIMENSIONS = ("order_month", "region", "category", "segment", "product_name", "customer_name")
+BREAKDOWNS = ((), ("order_month",), ("order_month", "region"), ("region",), ("category",), ("segment",), ("product_name",),
+              ("customer_name",))
+
+
+def _level(keys: Sequence[str]) -> int:
+    """The grouping ID of a combination of dimensions: a bit for each one that is not in it."""
+    return sum(1 << i for i, c in enumerate(reversed(DIMENSIONS)) if c not in keys)
+
+
+def all_totals(lines: DataFrame) -> DataFrame:
+    """Sales, profit and number of lines for every breakdown in ``BREAKDOWNS``, from one scan.
+
+    Store the result and take single breakdowns from it with ``totals_by``.
+    """
+    return lines.groupingSets([[F.col(c) for c in keys] for keys in BREAKDOWNS], *DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("sales").cast(TOTAL).alias("sales"),
+        F.sum("profit").cast(TOTAL).alias("profit"), F.count(F.lit(1)).alias("n_lines"))
+
+
+def totals_by(totals: DataFrame, *keys: str) -> DataFrame:
+    """One breakdown of ``all_totals``. Operators that sum lines by these keys give the same result for it."""
+    return totals.filter(F.col("level") == _level(keys)).select(*keys, "sales", "profit", "n_lines")
+
+
 def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based rank in ``order``. Use only on small, already reduced results: the window
     has no partition key."""

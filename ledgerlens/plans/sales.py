@@ -454,8 +454,11 @@ UNPROFITABLE_TOP_CUSTOMER_SQL = (
 
 def business_facts(spark: SparkSession, data_dir: str, regions=None, categories=None,
                    start=None, end=None) -> DataFrame:
-    """Ordered, formatted facts about the filtered lines: the payload of an insight request."""
-    return facts.business_facts(_filtered(spark, data_dir, regions, categories, start, end))
+    """Ordered, formatted facts about the filtered lines: the payload of an insight request.
+
+    The lines are read once, for all breakdowns together; the facts come from those stored totals."""
+    lines = _filtered(spark, data_dir, regions, categories, start, end)
+    return facts.facts_of_totals(config.write_table(ops.all_totals(lines), f"{config.new_run_dir(spark, 'business_facts')}/totals"))
 
 
 def business_dashboard(spark: SparkSession, data_dir: str, regions=None, categories=None,
@@ -463,9 +466,9 @@ def business_dashboard(spark: SparkSession, data_dir: str, regions=None, categor
     """The business tab as one job.
 
     Stores the clean lines once (month-partitioned; or reads the stored table named in the
-    session), then writes every side table from the same
-    filtered selection: monthly sales overall and by region, category/region/segment breakdowns,
-    top lines, products and customers, and the facts. Returns KPIs against the prior period
+    session), then sums up the filtered selection once for all breakdowns. Every side table but the top lines comes from
+    those totals: monthly sales overall and by region, category/region/segment breakdowns, products and customers, and
+    the facts. Returns KPIs against the prior period
     with the count of kept lines. Unless both dates are given, the range is the full one.
     """
     out = out_dir or config.new_run_dir(spark, "business_dashboard")
@@ -477,16 +480,17 @@ def business_dashboard(spark: SparkSession, data_dir: str, regions=None, categor
     if start is None or end is None:
         start = end = None
     kept = ops.filter_orders(stored, regions, categories, start, end)
+    totals = config.write_table(ops.all_totals(kept), f"{out}/totals")
     side = {
-        "monthly_sales": ops.monthly_sales(kept),
-        "monthly_sales_by_region": ops.monthly_sales_by_region(kept),
-        "revenue_by_category": ops.revenue_by_category(kept),
-        "profit_by_region": ops.profit_by_region(kept),
-        "revenue_by_segment": ops.revenue_by_segment(kept),
+        "monthly_sales": ops.monthly_sales(ops.totals_by(totals, "order_month")),
+        "monthly_sales_by_region": ops.monthly_sales_by_region(ops.totals_by(totals, "order_month", "region")),
+        "revenue_by_category": ops.revenue_by_category(ops.totals_by(totals, "category")),
+        "profit_by_region": ops.profit_by_region(ops.totals_by(totals, "region")),
+        "revenue_by_segment": ops.revenue_by_segment(ops.totals_by(totals, "segment")),
         "top_lines_by_profit": ops.top_lines_by_profit(kept),
-        "top_products": ops.top_products(kept),
-        "top_customers": ops.top_customers(kept),
-        "business_facts": facts.business_facts(kept),
+        "top_products": ops.top_products(ops.totals_by(totals, "product_name")),
+        "top_customers": ops.top_customers(ops.totals_by(totals, "customer_name")),
+        "business_facts": facts.facts_of_totals(totals),
     }
     for name, df in side.items():
         df.write.mode("errorifexists").parquet(f"{out}/{name}")

@@ -5,10 +5,17 @@ late). The history keeps one row per ticker and exchange-local trading day: the
 latest ``fetched_at``. It is stored as an append-only Parquet log of normalised bars and merged
 on read; because the merge keeps the latest fetch per key, appending the same bars twice, or
 batches in any order, gives the same table, and nothing is ever overwritten or deleted.
+
+``compact_history`` stores the merged table as a new version beside the log, with the names of the log files that it
+covers. Readers take the newest version and the log files that came later.
 """
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +30,9 @@ _PICK_ORDER = ("fetched_at", "bar_time", "open", "high", "low", "close", "volume
                "stock_splits")
 
 
+_VERSIONS = "version string, covers array<string>"
+
+
 def with_trade_date(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """Bars of listed tickers with their trading day, the exchange-local date of ``bar_time``.
 
@@ -61,15 +71,46 @@ def append_to_history(prices: DataFrame, history_path: str) -> None:
     prices.select(*schemas.PRICE_COLUMNS).write.mode("append").parquet(history_path)
 
 
-def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The merged price history: the latest fetch per (ticker, trade_date) across the log."""
-    log = spark.read.schema(schemas.PRICE_HISTORY).parquet(history_path)
+def _history_files(spark: SparkSession, history_path: str) -> tuple[list[str], list[str]]:
+    """The Parquet paths that hold the whole history, and the names of all log files that they cover."""
+    log = [os.path.basename(x) for x in spark.read.schema(schemas.PRICE_HISTORY).parquet(history_path).inputFiles()]
+    try:
+        versions = spark.read.schema(_VERSIONS).parquet(f"{history_path}_versions")
+    except AnalysisException:
+        return [history_path], log
+    newest = versions.orderBy(F.col("version").desc()).first()
+    if newest is None:
+        return [history_path], log
+    later = set(log).difference(newest.covers)
+    return [f"{history_path}_merged/{newest.version}", *(f"{history_path}/{x}" for x in sorted(later))], log
+
+
+def _merged(spark: SparkSession, paths: list[str]) -> DataFrame:
+    log = spark.read.schema(schemas.PRICE_HISTORY).parquet(*paths)
     pick = F.max(F.struct(*[F.col(c) for c in ("fetched_at",) + schemas.PRICE_COLUMNS[2:-1]]))
     won = log.groupBy("ticker", "trade_date").agg(pick.alias("b"))
     return won.select("ticker", "trade_date",
                       *[F.col(f"b.{c}").alias(c) for c in schemas.PRICE_COLUMNS[2:]])
 
 
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The merged price history: the latest fetch per (ticker, trade_date) across the log."""
+    return _merged(spark, _history_files(spark, history_path)[0])
+
+
+def compact_history(spark: SparkSession, history_path: str) -> None:
+    """Store the merged history as a new version, so that later reads don't merge the whole log again.
+
+    Run it now and then beside loads and readers. A version counts once its row in the list of versions is written,
+    which is the last step: readers see the old version or the new one, and bars that are loaded meanwhile are
+    not in the version's list of files, so they are read from the log. Older versions and covered log files stay.
+    """
+    paths, log = _history_files(spark, history_path)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    _merged(spark, paths).write.parquet(f"{history_path}_merged/{version}")
+    spark.createDataFrame([(version, log)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{history_path}_versions")
+
+
 def set_aside_unlisted(bars: DataFrame, tickers: DataFrame, history_path: str) -> None:
     """Keep bars of tickers that the directory doesn't list (yet) beside the history."""
     bars.join(tickers, "ticker", "left_anti").write.mode("append").parquet(f"{history_path}_unlisted")

@@ -74,3 +74,17 @@ def test_jobs_read_the_stored_clean_table_when_named(spark, sf001):
         assert sorted(job.collect()) == derived
     finally:
         spark.conf.unset(orders.CLEAN_TABLE_SETTING)
+
+
+def test_one_scan_feeds_all_breakdowns(spark, sf001):
+    lines = orders.write_clean_lines(orders.load_clean_lines(spark, sf001), f"{scratch()}/lines")
+    totals = ops.all_totals(lines)
+    assert _plan(totals).split("== Initial Plan ==")[0].count("FileScan") == 1
+    out = scratch()
+    sales.business_dashboard(spark, sf001, regions=["East", "West"], out_dir=f"{out}/board").collect()
+    kept = ops.filter_orders(lines, regions=["East", "West"])
+    for job in (ops.monthly_sales, ops.monthly_sales_by_region, ops.revenue_by_category, ops.profit_by_region, ops.revenue_by_segment,
+                ops.top_products, ops.top_customers):
+        stored, expected = spark.read.parquet(f"{out}/board/{job.__name__}"), job(kept)
+        assert stored.columns == expected.columns
+        assert sorted(stored.collect()) == sorted(expected.collect()) != [], job.__name__

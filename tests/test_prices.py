@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import prices as ops
 from ledgerlens.sources import prices as src
-from tests.helpers import one, prices_frame
+from tests.helpers import one, prices_frame, scratch
 
 
 def test_short_series_kpis(spark):
@@ -107,3 +107,26 @@ def test_tokyo_bar_belongs_to_next_utc_day(spark):
     tickers = spark.createDataFrame([("TK", "Y", "XTKS", "Asia/Tokyo", "JPY", "S", dt.date(2020, 1, 1))],
                                     src.schemas.TICKERS)
     assert one(src.normalize_bars(bars, tickers)).trade_date == dt.date(2025, 1, 6)
+
+
+def test_compaction_keeps_the_history_and_reads_fewer_files(spark, sf0001):
+    path = f"{scratch()}/history"
+    tickers = spark.read.parquet(f"{sf0001}/tickers.parquet")
+    prices = src.normalize_bars(spark.read.parquet(f"{sf0001}/price_bars.parquet"), tickers).cache()
+    for part in range(6):
+        src.append_to_history(prices.filter(F.pmod(F.hash("trade_date"), F.lit(6)) == part), path)
+    before = src.read_history(spark, path)
+    expected = sorted(before.collect())
+    src.compact_history(spark, path)
+    after = src.read_history(spark, path)
+    assert sorted(after.collect()) == expected == sorted(before.collect())  # a reader that began earlier is not disturbed
+    assert not any(f"{path}/" in x for x in after.inputFiles()) and len(after.inputFiles()) < len(before.inputFiles())
+
+    restated = prices.limit(1).withColumns({"close": F.lit(1.5), "fetched_at": F.col("fetched_at") + F.expr("interval 1 day")})
+    src.append_to_history(restated, path)
+    later = src.read_history(spark, path)
+    assert len([x for x in later.inputFiles() if f"{path}/" in x]) <= 2  # the new rows, and an empty part at most
+    src.compact_history(spark, path)
+    latest = src.read_history(spark, path)
+    assert sorted(latest.collect()) == sorted(later.collect())
+    assert latest.filter("close = 1.5").count() == 1 and latest.count() == len(expected)
