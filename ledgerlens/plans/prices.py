@@ -96,6 +96,18 @@ def load_price_history(spark: SparkSession, data_dir: str, history_path: str | N
 LOAD_PRICE_HISTORY_SQL = with_prices() + "SELECT * FROM history"
 
 
+def compact_price_history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """Store the merged price history as a new version, so that later reads don't merge all loads again.
+
+    Returns the history, which is the same before and after. Without ``history_path``, one is loaded first.
+    """
+    path = history_path or f"{config.new_run_dir(spark, 'compact_price_history')}/price_history"
+    if history_path is None:
+        load_price_history(spark, data_dir, path)
+    src.compact_history(spark, path)
+    return src.read_history(spark, path)
+
+
 def price_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker in the feed: repeats, restated closes, missing and zero closes, unknown."""
     return src.price_feed_audit(_bars(spark, data_dir), _tickers(spark, data_dir))

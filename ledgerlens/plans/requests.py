@@ -21,6 +21,7 @@ from ledgerlens.operators import requests as req
 from ledgerlens.operators import responses as resp
 from ledgerlens.operators import sales as sales_ops
 from ledgerlens.operators import facts as facts_ops
+from ledgerlens.operators import selections as sel
 from ledgerlens.operators import stock_facts as sf
 from ledgerlens.plans import prices as price_jobs
 from ledgerlens.plans import sql_common as q
@@ -372,3 +373,48 @@ def minutes_value_refresh(spark: SparkSession, data_dir: str, providers=None,
     payloads = stats.select(F.col("meeting_id").alias("entity"), payload.alias("payload"))
     return _insight_refresh(spark, data_dir, "minutes_value", payloads, providers,
                             store or f"{out}/replies", out)
+
+
+def saved_selection_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """KPIs of every dashboard selection that insights were asked for, with the latest usable reply to it.
+
+    Writes the insight cards of those replies. All selections are evaluated together, from shared daily totals.
+    """
+    out = out_dir or config.new_run_dir(spark, "saved_selection_report")
+    asked = config.read_table(spark, data_dir, "insight_requests").filter("task = 'business_insights'")
+    columns = ["selection", "regions", "categories", "start_date", "end_date"]
+    logged = config.write_table(sel.with_selection(asked).select("request_key", *columns).distinct(), f"{out}/selections")
+    kpis = sel.selection_kpis(orders.load_clean_lines(spark, data_dir), logged.select(*columns).distinct(),
+                              lambda df, name: config.write_table(df, f"{out}/{name}"))
+
+    given = _responses(spark, data_dir).filter("task = 'business_insights'")
+    usable = resp.insight_replies(given).filter(F.size("cards") > 0).select("request_key", "response_id", "received_at")
+    chosen = logged.join(usable, "request_key").groupBy("selection").agg(F.max(F.struct("received_at", "response_id")).alias("reply"))
+    rows = config.write_table(kpis.join(chosen, "selection", "left").select(
+        F.array_join("regions", "|").alias("regions"), F.array_join("categories", "|").alias("categories"), "start_date", "end_date",
+        "revenue", "profit", "orders", "margin_pct", "reply.response_id", "reply.received_at"), f"{out}/report")
+    resp.extract_insights(given.join(rows.select("response_id"), "response_id", "left_semi")).write.parquet(f"{out}/insights")
+    return rows
+
+
+def _value_set_sql(c: str) -> str:
+    return "list_sort(list_distinct(list_filter(" + c + ", lambda x: x IS NOT NULL)))"
+
+
+SAVED_SELECTION_REPORT_SQL = q.with_clean_lines(f"""logged AS (
+  SELECT DISTINCT request_key, {_value_set_sql('regions')} AS r, {_value_set_sql('categories')} AS c,
+    CASE WHEN end_date IS NOT NULL THEN start_date END AS s, CASE WHEN start_date IS NOT NULL THEN end_date END AS e
+  FROM insight_requests WHERE task = 'business_insights')""", f"""kpis AS (
+  SELECT r, c, s, e, {q.money_sum('sales')} AS revenue, {q.money_sum('profit')} AS profit, count(DISTINCT order_id) AS orders,
+    {q.margin('sum(profit)', 'sum(sales)')} AS margin_pct
+  FROM (SELECT DISTINCT r, c, s, e FROM logged) LEFT JOIN clean_lines ON (r IS NULL OR list_contains(r, region))
+    AND (c IS NULL OR list_contains(c, category)) AND (s IS NULL OR order_date BETWEEN s AND e)
+  GROUP BY r, c, s, e)""", f"""replies_given AS (
+  SELECT r, c, s, e, max({{'at': received_at, 'id': response_id}}) AS reply
+  FROM logged JOIN (SELECT DISTINCT response_id, request_key, received_at FROM model_responses WHERE task = 'business_insights') USING (request_key)
+  WHERE response_id IN (SELECT response_id FROM ({EXTRACT_INSIGHTS_SQL})) GROUP BY r, c, s, e)""") + """
+SELECT array_to_string(k.r, '|') AS regions, array_to_string(k.c, '|') AS categories, k.s AS start_date, k.e AS end_date,
+  revenue, profit, orders, margin_pct, reply.id AS response_id, reply.at AS received_at
+FROM kpis k LEFT JOIN replies_given g ON k.r IS NOT DISTINCT FROM g.r AND k.c IS NOT DISTINCT FROM g.c
+  AND k.s IS NOT DISTINCT FROM g.s AND k.e IS NOT DISTINCT FROM g.e
+"""

@@ -10,7 +10,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import churn, facts, forecast
+from ledgerlens import config
+from ledgerlens.operators import churn, facts, forecast, selections
 from ledgerlens.operators import sales as ops
 from ledgerlens.plans import sales
 from ledgerlens.sources import orders
@@ -202,3 +203,25 @@ def test_missing_columns_and_differing_files_are_errors(spark):
 def test_csv_load_gives_the_clean_lines(spark, lines):
     stored = sales.load_orders_csv(spark, _write_export())
     assert sorted(stored.collect()) == sorted(lines.collect())
+
+
+def test_many_selections_equal_one_filter_each(spark):
+    d = dt.date
+    # Invented lines: O1 has lines on two days, O2 in two categories, and one line has no region.
+    rows = [("O1", d(2024, 1, 1), "East", "A", 10, 1), ("O1", d(2024, 1, 9), "East", "B", 20, 2), ("O2", d(2024, 1, 5), "West", "A", 40, -3),
+            ("O2", d(2024, 1, 5), "West", "B", 80, 4), ("O3", d(2024, 1, 5), None, "A", 160, 5), (None, d(2024, 1, 6), "East", "A", 320, 6)]
+    table = spark.createDataFrame(rows, "order_id string, order_date date, region string, category string, sales int, profit int") \
+        .withColumn("order_month", F.trunc("order_date", "month"))
+    lists = [(None, None), (["East"], None), (["West", "East", "East", None], ["B"]), (None, ["A", "B"]), ([], None), (["North"], ["A"])]
+    ranges = [(None, None), (d(2024, 1, 1), d(2024, 1, 9)), (d(2024, 1, 2), d(2024, 1, 5)), (d(2024, 1, 5), d(2024, 1, 5)),
+              (d(2024, 1, 9), d(2024, 1, 1)), (d(2025, 1, 1), d(2025, 1, 2)), (d(2024, 1, 2), None)]
+    asked = [(i, r, c, s, e) for i, ((r, c), (s, e)) in enumerate((x, y) for x in lists for y in ranges)]
+    wanted = selections.with_selection(spark.createDataFrame(
+        asked, "n int, regions array<string>, categories array<string>, start_date date, end_date date"))
+    stored = scratch()
+    got = selections.selection_kpis(table, wanted.drop("n").distinct(), lambda df, name: config.write_table(df, f"{stored}/{name}"))
+    found = {r.n: r[1:] for r in wanted.join(got, "selection").select("n", "revenue", "profit", "orders").collect()}
+    for n, regions, categories, start, end in asked:
+        kept = [x for x in rows if (regions is None or x[2] in [r for r in regions if r]) and (categories is None or x[3] in categories)
+                and (start is None or end is None or start <= x[1] <= end)]
+        assert found[n] == (sum(x[4] for x in kept), sum(x[5] for x in kept), len({x[0] for x in kept if x[0]})), asked[n]
