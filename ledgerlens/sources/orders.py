@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import config, schemas
@@ -157,8 +157,10 @@ def export_csv(lines: DataFrame, path: str) -> DataFrame:
     doubled so names with quotes, commas, tabs and line breaks survive the round trip. An empty
     field reads back as null, which is how clean lines hold empty text. The read-back is
     compared with the written rows (count and sum of row hashes) and a difference fails the job.
+    The written rows are summed up while they are written, so ``lines`` is computed only once.
     """
-    lines.write.mode("errorifexists").options(
+    written = Observation()
+    lines.observe(written, *_fingerprint(lines)).write.mode("errorifexists").options(
         header=True, escape='"', quoteAll=False, encoding="UTF-8", dateFormat="yyyy-MM-dd",
         emptyValue="", nullValue="",
     ).csv(path)
@@ -166,19 +168,23 @@ def export_csv(lines: DataFrame, path: str) -> DataFrame:
         header=True, escape='"', multiLine=True, encoding="UTF-8", dateFormat="yyyy-MM-dd",
         nullValue="",
     ).csv(path)
-    written, read = fingerprint(lines), fingerprint(back)
-    if written != read:
-        raise ValueError(f"CSV at {path} does not read back as written: {written} != {read}")
+    expected, read = (int(written.get["rows"]), int(written.get["hashes"])), fingerprint(back)
+    if expected != read:
+        raise ValueError(f"CSV at {path} does not read back as written: {expected} != {read}")
     return back
 
 
+def _fingerprint(df: DataFrame) -> tuple[Column, Column]:
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    return F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).alias("hashes")
+
+
 def fingerprint(df: DataFrame) -> tuple[int, int]:
     """Row count and the sum of row hashes: equal for equal multisets of rows, in any order.
 
     Two small aggregations instead of comparing the rows themselves through a shuffle.
     """
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(h), F.lit(0))).first()
+    row = df.agg(*_fingerprint(df)).first()
     return int(row[0]), int(row[1])
 
 

@@ -225,3 +225,17 @@ def test_many_selections_equal_one_filter_each(spark):
         kept = [x for x in rows if (regions is None or x[2] in [r for r in regions if r]) and (categories is None or x[3] in categories)
                 and (start is None or end is None or start <= x[1] <= end)]
         assert found[n] == (sum(x[4] for x in kept), sum(x[5] for x in kept), len({x[0] for x in kept if x[0]})), asked[n]
+
+
+def test_export_computes_its_lines_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(x):
+        rows.add(1)
+        return x
+
+    lines = spark.range(0, 500, 1, 4).select(counted.asNondeterministic()("id").alias("row_id"), F.lit('a "b", c').alias("product_name"))
+    assert orders.export_csv(lines, os.path.join(scratch(), "out")).count() == 500
+    assert rows.value == 500
+    assert orders.export_csv(lines.limit(0), os.path.join(scratch(), "none")).count() == 0
