@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,22 +25,35 @@ SEPARATOR = np.uint32(0).tobytes()
 PIECES_PER_TASK = 20_000
 MAX_OPEN = 16_384
 
-_PLAIN_WORD = re.compile(rb"[a-z]+").fullmatch
+#: Letters, then marks, of a word that the tokenizer cuts just there. An apostrophe may be cut otherwise.
+_PLAIN_WORD = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)").fullmatch
+
+
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [x for x in range(256) if x not in shown]
+    return {x: chr(x) for x in shown} | {x: chr(256 + i) for i, x in enumerate(hidden)}
 
 
 @functools.lru_cache(maxsize=1)
 def _word_ids(vocabulary: str) -> KnownPieces:
     """The ids of words as little-endian bytes. A worker keeps them from task to task."""
     tokenizer = load_tokenizer(vocabulary)
-    model = tokenizer.model
+    merge, byte_letters = tokenizer.model.tokenize, _byte_letters()
 
     def encode(words: list[bytes]) -> Iterator[bytes]:
         for word in words:
-            if _PLAIN_WORD(word):  # nothing to normalise or to split: the vocabulary's merges are all there is
-                ids = [x.id for x in model.tokenize(word.decode())]
+            text = word.decode()
+            plain = _PLAIN_WORD(text)
+            if plain:  # nothing to normalise but case: the vocabulary's merges are all there is
+                letters, marks = plain.groups()
+                if not letters.isascii():
+                    letters = letters.lower().encode().decode("latin-1").translate(byte_letters)
+                ids = [x.id for part in (letters, marks) if part for x in merge(part)]
             else:
-                ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            yield np.array(ids, "<u4").tobytes()
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
     return KnownPieces(encode)
 
@@ -59,7 +74,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
         for batch in batches:
             for run in runs(batch, "text"):
                 texts = [(x or "").encode().lower().split() for x in run.column("text").to_pylist()]
-                known.learn(word for words in texts for word in words)
+                known.learn(chain.from_iterable(texts))
                 rows = []
                 for doc_id, words in zip(run.column("doc_id").to_pylist(), texts):
                     ids = b"".join([*map(known.__getitem__, words), SEPARATOR])

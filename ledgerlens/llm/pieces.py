@@ -7,6 +7,7 @@ import os
 import re
 import sys
 from collections.abc import Callable, Iterable
+from itertools import filterfalse
 
 from tokenizers import Tokenizer
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 BEFORE_SPACE = re.compile(r"(?<=\S) ")
 
 #: Bytes of recent pieces and results that a Python worker remembers, about, and as many of earlier ones.
-MAX_RECENT = 15_000_000
+MAX_RECENT = 30_000_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -46,7 +47,7 @@ class KnownPieces(dict):
         if self._bytes > MAX_RECENT:
             self._earlier, self._bytes = dict(self), 0
             self.clear()
-        missing = [x for x in set(pieces) if x not in self]
+        missing = [*filterfalse(self.__contains__, set(pieces))]
         new = [x for x in missing if x not in self._earlier]
         self.update((x, self._earlier[x]) for x in missing if x in self._earlier)
         self.update(zip(new, self._encode(new)))

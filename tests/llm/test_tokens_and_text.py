@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import packing, queries
 from ledgerlens.llm.main_text import extract_main_text
 from ledgerlens.llm.packing import OpenSequences, pack_documents
 from ledgerlens.llm.pieces import tokenizer_file
@@ -44,6 +45,17 @@ def test_packing_keeps_every_token_once(docs, no_docs, texts):
     assert pack_documents(no_docs, vocabulary).count() == 0
 
 
+def test_marks_and_accents_need_no_full_encoding(monkeypatch):
+    characters = [chr(x) for x in [*range(0x21, 0x27), *range(0x28, 0x30), *range(0x3A, 0x41), *range(0x61, 0x7F), 0xC9, 0xDF, 0xE0, 0xFF]]
+    words = {i: a + b for i, (a, b) in enumerate((a, b) for a in characters for b in characters if a.isalpha() or not b.isalpha())}
+    expected = whole_ids("word_bpe_49k.json", words)
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    monkeypatch.setattr(packing, "load_tokenizer", lambda text: SimpleNamespace(model=Tokenizer.from_str(text).model))
+    known = packing._word_ids.__wrapped__(vocabulary)
+    known.learn(x.encode() for x in words.values())
+    assert {i: np.frombuffer(known[x.encode()], "<u4").tolist() for i, x in words.items()} == expected
+
+
 def test_fullest_sequence_closes_first():
     # The third piece needs a new sequence, so the one with 3 free places closes, not the one with 4.
     sequences = OpenSequences(10, 2, 0)
