@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.forests import Forest
 from ledgerlens.operators.sales import TOTAL, top_k
 
 # Model inputs, in order. Recency is left out because it defines the label.
@@ -119,9 +120,8 @@ def fit_tree(train: DataFrame, max_depth: int = 6, seed: int = SEED) -> Pipeline
 
 def fit_forest(train: DataFrame, num_trees: int = 200, max_depth: int = 8, seed: int = SEED,
                features_per_split: str = "2") -> PipelineModel:
-    forest = RandomForestClassifier(featuresCol="features", labelCol="churned", numTrees=num_trees,
-                                    maxDepth=max_depth, featureSubsetStrategy=features_per_split,
-                                    seed=seed, cacheNodeIds=True, maxMemoryInMB=TRAINING_MEMORY_MB)
+    forest = Forest(featuresCol="features", labelCol="churned", numTrees=num_trees, maxDepth=max_depth,
+                    featureSubsetStrategy=features_per_split, seed=seed, cacheNodeIds=True, maxMemoryInMB=TRAINING_MEMORY_MB)
     return Pipeline(stages=[_assembler(), forest]).fit(train)
 
 

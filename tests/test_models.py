@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as churn_ops
@@ -27,6 +28,18 @@ def test_churn_scores_and_importances(spark, sf0001):
     assert [r.rank for r in imp] == list(range(1, 8))
 
 
+def test_fitted_forests_leave_their_trees_on_the_jvm(spark, monkeypatch):
+    rows = spark.range(40).selectExpr("CAST(id AS STRING) AS customer_id", "CAST(id % 2 AS INT) AS churned", "false AS is_test",
+                                      *[f"id % 2 AS {c}" for c in churn_ops.FEATURES])
+    wrapped = []
+    wrap = DecisionTreeClassificationModel.__init__
+    monkeypatch.setattr(DecisionTreeClassificationModel, "__init__", lambda self, *args: wrapped.append(self) or wrap(self, *args))
+    model = churn_ops.fit_forest(churn_ops.training_rows(rows, 2), num_trees=5)
+    assert churn_ops.predict(model, rows, ("churned",)).filter("churned = prediction").count() == 40
+    assert not wrapped
+    assert len(model.stages[-1].trees) == 5
+
+
 def test_churn_radar_sizes(spark, sf0001):
     out = {r.model: r for r in churn.churn_radar(spark, sf0001).collect()}
     n = churn.customer_features(spark, sf0001).count()
