@@ -23,6 +23,8 @@ from ledgerlens.operators.sales import TOTAL, top_k
 # Model inputs, in order. Recency is left out because it defines the label.
 FEATURES = ("total_orders", "total_sales", "total_profit", "avg_discount", "total_quantity",
             "tenure_days", "avg_order_value")
+# The columns of clean lines that the functions below read.
+LINE_COLUMNS = ("customer_id", "customer_name", "segment", "order_id", "order_date", "sales", "profit", "quantity", "discount")
 CHURN_THRESHOLD_DAYS = 180
 SEED = 42
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import functions as F
 
+from ledgerlens import config
 from ledgerlens.operators import churn as churn_ops
 from ledgerlens.operators import direction, evaluation
 from ledgerlens.plans import churn, prices
@@ -40,6 +41,18 @@ def test_fitted_forests_leave_their_trees_on_the_jvm(spark, monkeypatch):
     assert len(model.stages[-1].trees) == 5
 
 
+@pytest.mark.parametrize("job", [churn.churn_backtest])
+def test_churn_jobs_store_the_clean_lines_once(spark, sf0001, monkeypatch, job):
+    stored = []
+    write = config.write_table
+    monkeypatch.setattr(config, "write_table", lambda df, path, *args: stored.append(path) or write(df, path, *args))
+    fit = churn_ops.fit_forest
+    monkeypatch.setattr(churn_ops, "fit_forest", lambda train: fit(train, num_trees=3))
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("customer_lines" in path for path in stored) == 1
+    assert "order_lines.parquet" not in plan
+
+
 def test_churn_radar_sizes(spark, sf0001):
     out = {r.model: r for r in churn.churn_radar(spark, sf0001).collect()}
     n = churn.customer_features(spark, sf0001).count()
