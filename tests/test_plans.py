@@ -7,9 +7,10 @@ import datetime as dt
 
 import pytest
 
+from ledgerlens import schemas
 from ledgerlens.operators import prices as price_ops
 from ledgerlens.operators import sales as ops
-from ledgerlens.plans import prices, responses, sales
+from ledgerlens.plans import prices, requests, responses, sales
 from ledgerlens.sources import orders
 from tests.helpers import scratch
 
@@ -43,6 +44,18 @@ def test_replies_are_read_once(spark, sf0001, job):
     assert not any(node in plan for node in PYTHON_NODES if node not in ("ArrowEvalPython", "PythonUDF"))
 
 
+def test_news_refresh_reads_replies_once(spark, sf0001):
+    """Its results come from replies that were stored in readable form, without reading them in Python again."""
+    plan = _plan(requests.news_briefing_refresh(spark, sf0001))
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_missing_reply_store_needs_no_python(spark):
+    store = requests.read_store(spark, None)
+    assert store.schema == schemas.MODEL_RESPONSES and store.isEmpty()
+    assert "ExistingRDD" not in _plan(store)
+
+
 @pytest.mark.parametrize("job", [sales.kpi_vs_prior, prices.stock_kpis, sales.top_products])
 def test_same_result_for_any_partitioning(spark, sf001, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
